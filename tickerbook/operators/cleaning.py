@@ -25,14 +25,17 @@ from tickerbook.operators.common import keep_first, nan_to_null, usable
 PRICE_COLUMNS = ["ticker", "date", "open", "high", "low", "close", "volume"]
 
 
-def clean_companies(companies: DataFrame, ticker_style: str = "compact") -> DataFrame:
+def clean_companies(companies: DataFrame, ticker_style: str = "compact", partition_cols: tuple[str, ...] = ()) -> DataFrame:
     """Clean the stored constituents.
 
     Text is stripped, columns renamed, the symbol respelled (first dot dropped
     by default), ``founded`` read as the first four-digit year. Rows without a
-    ticker are dropped and one row is kept per ``(ticker, date_added)``.
+    ticker are dropped and one row is kept per ``(ticker, date_added)`` (and
+    per ``partition_cols``, which pass through, when several snapshots are
+    cleaned at once).
     """
     df = companies.select(
+        *partition_cols,
         blank_to_null(styled_ticker("symbol", ticker_style)).alias("ticker"),
         strip_ws("security").alias("company_name"),
         strip_ws("gics_sector").alias("sector"),
@@ -44,7 +47,7 @@ def clean_companies(companies: DataFrame, ticker_style: str = "compact") -> Data
     ).where(F.col("ticker").isNotNull())
     return keep_first(
         df,
-        ["ticker", "date_added"],
+        [*partition_cols, "ticker", "date_added"],
         ["company_name", "sector", "sub_industry", "headquarters", "cik", "founded_year"],
     )
 
@@ -60,8 +63,9 @@ def parse_change_dates(changes: DataFrame) -> DataFrame:
     )
 
 
-def _typed_changes(changes: DataFrame, ticker_style: str) -> DataFrame:
+def _typed_changes(changes: DataFrame, ticker_style: str, partition_cols: tuple[str, ...] = ()) -> DataFrame:
     return changes.select(
+        *partition_cols,
         parse_long_date("effective_date").alias("effective_date"),
         blank_to_null(styled_ticker("added_ticker", ticker_style)).alias("added_ticker"),
         strip_ws("added_security").alias("added_security"),
@@ -71,7 +75,7 @@ def _typed_changes(changes: DataFrame, ticker_style: str) -> DataFrame:
     )
 
 
-def clean_changes(changes: DataFrame, ticker_style: str = "as_is") -> DataFrame:
+def clean_changes(changes: DataFrame, ticker_style: str = "as_is", partition_cols: tuple[str, ...] = ()) -> DataFrame:
     """Clean the stored change log.
 
     Dates are parsed strictly and undated rows dropped (see
@@ -79,10 +83,10 @@ def clean_changes(changes: DataFrame, ticker_style: str = "as_is") -> DataFrame:
     become NULL; one row is kept per ``(effective_date, added_ticker,
     removed_ticker)``, the one with the least securities and reason.
     """
-    df = _typed_changes(changes, ticker_style).where(F.col("effective_date").isNotNull())
+    df = _typed_changes(changes, ticker_style, partition_cols).where(F.col("effective_date").isNotNull())
     return keep_first(
         df,
-        ["effective_date", "added_ticker", "removed_ticker"],
+        [*partition_cols, "effective_date", "added_ticker", "removed_ticker"],
         ["added_security", "removed_security", "reason"],
     )
 
@@ -177,7 +181,11 @@ def normalize_tickers(companies: DataFrame, changes: DataFrame, prices: DataFram
         dash_ticker(stripped).alias("ticker"),
         blank_to_null(compact_ticker(stripped)).alias("compact"),
     )
-    counts = forms.select("ticker", "raw").distinct().groupBy("ticker").agg(F.count(F.lit(1)).alias("spellings"))
-    return forms.join(counts, forms["ticker"].eqNullSafe(counts["ticker"]), "left").select(
-        forms["source"], forms["raw"], forms["ticker"], forms["compact"], counts["spellings"]
+    counts = (
+        forms.select(F.col("ticker").alias("_t"), "raw")
+        .distinct()
+        .groupBy("_t")
+        .agg(F.count(F.lit(1)).alias("spellings"))
     )
+    joined = forms.join(counts, forms["ticker"].eqNullSafe(counts["_t"]), "left")
+    return joined.select("source", "raw", "ticker", "compact", "spellings")

@@ -8,6 +8,7 @@ projections reach the Parquet scan.
 from __future__ import annotations
 
 from collections.abc import Sequence
+import os
 from pathlib import Path
 
 from pyspark.errors import AnalysisException
@@ -66,3 +67,19 @@ def sql_query(spark: SparkSession, tables_dir: str, query_file: str | Path, args
             continue
     text = Path(query_file).read_text()
     return spark.sql(text, args or None)
+
+
+def read_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read a landed table as a stream of files, with its declared schema.
+
+    A table stored as a folder streams the folder's files; a table stored as
+    one file streams that file from its parent folder through a glob filter.
+    """
+    path = table_path(tables_dir, name)
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    local = path.removeprefix("file:")
+    if "://" not in local and os.path.isfile(local):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(str(tables_dir))
+    return reader.parquet(path)
