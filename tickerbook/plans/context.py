@@ -23,7 +23,10 @@ DEFAULT_MONTHS = 60
 
 
 class IndexWindow:
-    """The lookback window ``[as_of - lookback, as_of)`` over one folder of tables."""
+    """The lookback window ``[as_of - lookback, as_of)`` over one folder of tables.
+
+    ``start`` overrides the first day of the window computed from ``months``.
+    """
 
     def __init__(
         self,
@@ -32,12 +35,15 @@ class IndexWindow:
         as_of: str | dt.date = DEFAULT_AS_OF,
         months: int = DEFAULT_MONTHS,
         prices: DataFrame | None = None,
+        start: str | dt.date | None = None,
     ):
         self.spark = spark
         self.tables = tables if isinstance(tables, Tables) else Tables(spark, tables)
         self.as_of = to_date(as_of)
         self.months = months
         self.start, self.end = window_bounds(self.as_of, months)
+        if start is not None:
+            self.start = to_date(start)
         self._prices = prices
 
     @property
@@ -47,11 +53,13 @@ class IndexWindow:
 
     def with_prices(self, prices: DataFrame) -> "IndexWindow":
         """The same window over another price table (for example a backfilled store)."""
-        return IndexWindow(self.spark, self.tables, self.as_of, self.months, prices)
+        return IndexWindow(self.spark, self.tables, self.as_of, self.months, prices, self.start)
 
     @cached_property
     def calendar(self) -> DataFrame:
-        return cal.window_calendar(self.spark, self.tables.exchange_holidays, self.as_of, self.months)
+        return cal.trading_calendar(
+            self.spark, self.tables.exchange_holidays, self.start, self.end - dt.timedelta(days=1)
+        )
 
     @cached_property
     def in_window(self) -> DataFrame:

@@ -9,16 +9,22 @@ and colspan) is flattened in the same pass and carried on every row as the
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerbook.functions.text import UNICODE_WHITESPACE, snake_case
 
+# The parser ships to the Python workers by value, so they need not have this
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 TABLE_IDS = ("constituents", "changes")
 
 ROWS_SCHEMA = "page_id bigint, table_id string, row_no int, kind string, cells array<string>, columns array<string>"
