@@ -79,9 +79,14 @@ def log_unavailable(
 
 
 def _open_store(spark: SparkSession, tables: Tables, store_path: str | None, name: str) -> PriceStore:
-    if store_path:
-        return PriceStore(spark, store_path).ensure()
-    return PriceStore(spark, f"{fresh_work_dir(spark, name)}/prices").seed(tables.price_history)
+    """The price store at ``store_path``, created from the folder's ``price_history`` when absent.
+
+    Without a path, a working copy is made under the shared checkpoint folder.
+    """
+    store = PriceStore(spark, store_path or f"{fresh_work_dir(spark, name)}/prices")
+    if store_path and store.exists():
+        return store
+    return store.seed(tables.price_history)
 
 
 def served_for_pass(w: IndexWindow, latest: DataFrame) -> tuple[DataFrame, DataFrame]:
