@@ -11,6 +11,8 @@ twice; 304s, errors and stale copies never move a marker.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,18 +71,27 @@ class PageRefresher:
         )
 
 
-def stream_page_refresh(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Apply every landed page fetch as a stream; return the final marker per url."""
+def stream_page_refresh(
+    spark: SparkSession,
+    tables_dir: str,
+    work_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Apply every landed page fetch as a stream; return the final marker per url.
+
+    The refreshed tables are under ``work_dir``: ``companies`` and ``changes``,
+    one folder per url.
+    """
     work = work_dir or fresh_work_dir(spark, "page-refresh")
     refresher = PageRefresher(spark, Tables(spark, tables_dir).refresh_state, work)
     query = (
-        read_stream(spark, tables_dir, "page_snapshots")
+        read_stream(spark, tables_dir, "page_snapshots", max_files_per_trigger)
         .writeStream.foreachBatch(refresher.apply)
         .option("checkpointLocation", f"{work}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    final = refresher.markers()
-    final.write.mode("overwrite").parquet(f"{work}/final_markers")
-    return spark.read.schema(MARKER_SCHEMA).parquet(f"{work}/final_markers")
+    out = f"{work}/final_markers-{uuid.uuid4().hex[:8]}"
+    refresher.markers().write.mode("overwrite").parquet(out)
+    return spark.read.schema(MARKER_SCHEMA).parquet(out)

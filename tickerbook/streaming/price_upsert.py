@@ -12,6 +12,8 @@ delivery that wins replaces a value written earlier from a loser.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,15 +67,25 @@ def merged_history(spark: SparkSession, stored: DataFrame, work_dir: str, load_t
     return bf.upsert_prices(stored, latest, load_ts)
 
 
-def stream_price_upsert(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Stream all landed vendor bars into a copy of the stored history; return the final table."""
+def stream_price_upsert(
+    spark: SparkSession,
+    tables_dir: str,
+    work_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Stream all landed vendor bars into a copy of the stored history; return the final table.
+
+    Running again with the same ``work_dir`` resumes from the checkpoint and
+    consumes only files that landed since.
+    """
     work = work_dir or fresh_work_dir(spark, "price-upsert")
     t = Tables(spark, tables_dir)
-    query = start_upsert(read_stream(spark, tables_dir, "vendor_bars"), work)
+    query = start_upsert(read_stream(spark, tables_dir, "vendor_bars", max_files_per_trigger), work)
     query.awaitTermination()
     stored = clean_prices(t.price_history, "dash", keep_ids=True)
     merged = merged_history(spark, stored, work)
-    merged.write.mode("overwrite").parquet(f"{work}/history")
-    return spark.read.parquet(f"{work}/history").select(
+    out = f"{work}/history-{uuid.uuid4().hex[:8]}"
+    merged.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out).select(
         "ticker", "date", "open", "high", "low", "close", "volume", "source"
     )
