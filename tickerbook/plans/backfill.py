@@ -89,18 +89,22 @@ def _open_store(spark: SparkSession, tables: Tables, store_path: str | None, nam
     return store.seed(tables.price_history)
 
 
-def served_for_pass(w: IndexWindow, latest: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(ranges, bars) of one pass over the window's price table, not yet stored."""
-    ranges = w.ranges(2) if not w.prices.isEmpty() else None
-    if ranges is None:
-        spans = w.timeline.groupBy("ticker").agg(
+def served_for_pass(w: IndexWindow, latest: DataFrame, missing: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """(ranges, bars) of one pass over the window's price table, not yet stored.
+
+    With no stored price at all, each member's range runs from its first to
+    its last member session, as in the flagship report.
+    """
+    missing = w.missing if missing is None else missing
+    if w.prices.isEmpty():
+        ranges = missing.groupBy("ticker").agg(
             F.min("date").alias("first_missing_date"),
             F.max("date").alias("last_missing_date"),
             F.count(F.lit(1)).alias("missing_count"),
         )
-        ranges = spans
-    served = bf.served_bars(w.missing, ranges, latest)
-    return ranges, served
+    else:
+        ranges = gaps.gap_ranges(gaps.gap_islands(missing), 2)
+    return ranges, bf.served_bars(missing, ranges, latest)
 
 
 def run_backfill_pass(
@@ -113,39 +117,48 @@ def run_backfill_pass(
 ) -> tuple[DataFrame, int]:
     """One idempotent pass over ``store``; returns (report, rows written).
 
-    The report and the unavailable log are computed and staged before the
-    table is touched, because the lazy plans would otherwise re-read the
-    changed table. A pass that stops before the swap leaves the table as it
+    The missing sessions, the ranges, the new bars, the report and the
+    unavailable log are all staged before the table is touched, because lazy
+    plans would otherwise re-read the changed table; staging also computes each
+    of them once. A pass that stops before the swap leaves the table as it
     was; running it again completes it, and a further pass writes nothing.
     """
-    spark = store.spark
     w = w.with_prices(store.read())
-    ranges, served = served_for_pass(w, latest)
-    staged_bars = store.stage(bf.stamp_rows(served, load_ts), "bars")
-    written = staged_bars.groupBy("ticker", F.col("date")).count().select("ticker", "date")
+    missing = store.stage(w.missing, "missing")
+    ranges, _ = served_for_pass(w, latest, missing)
+    ranges = store.stage(ranges, "ranges")
+    bars = store.stage(bf.stamp_rows(bf.served_bars(missing, ranges, latest), load_ts), "bars")
     days = ranges.select(
-        "ticker", "first_missing_date", "last_missing_date", "missing_count",
+        "ticker",
+        "first_missing_date",
+        "last_missing_date",
+        "missing_count",
         F.explode(F.sequence("first_missing_date", "last_missing_date")).alias("date"),
     )
-    counts = days.join(written.withColumn("_w", F.lit(1)), ["ticker", "date"], "left").groupBy(
+    written = bars.select("ticker", "date", F.lit(1).alias("_w"))
+    counts = days.join(written, ["ticker", "date"], "left").groupBy(
         "ticker", "first_missing_date", "last_missing_date", "missing_count"
     ).agg(F.count("_w").alias("rows_written"))
-    report = counts.select(
-        "ticker",
-        iso_date("first_missing_date").alias("first_missing_date"),
-        iso_date("last_missing_date").alias("last_missing_date"),
-        "rows_written",
-        (F.col("missing_count") - F.col("rows_written")).alias("still_missing"),
+    report = store.stage(
+        counts.select(
+            "ticker",
+            iso_date("first_missing_date").alias("first_missing_date"),
+            iso_date("last_missing_date").alias("last_missing_date"),
+            "rows_written",
+            (F.col("missing_count") - F.col("rows_written")).alias("still_missing"),
+        ),
+        "report",
     )
-    staged_report = store.stage(report, "report")
     if log_path:
+        # The plan asks for exactly the ranges' days, so the staged bars are what it would be served.
         plan = bf.backfill_plan(bf.fetch_sub_batches(gaps.format_ranges(ranges)), w.calendar)
-        log = bf.log_unavailable(plan, bf.fetch_prices(plan, latest), run_date)
-        bf.write_unavailable_log(store.stage(log, "log"), log_path)
-    n = staged_bars.count()
+        served_keys = bf.plan_days(plan).join(bars.select("ticker", "date"), ["ticker", "date"])
+        log = bf.log_unavailable(plan, served_keys, run_date)
+        bf.write_unavailable_log(log, log_path)
+    n = bars.count()
     if n:
-        bf.merge_into_store(store, staged_bars.select(*store.read().columns))
-    return staged_report, n
+        bf.merge_into_store(store, bars.select(*store.read().columns))
+    return report, n
 
 
 def backfill_pass(

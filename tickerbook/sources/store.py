@@ -127,10 +127,9 @@ class PriceStore:
 
     def _write(self, rows: DataFrame, mode: str, dynamic: bool = False) -> None:
         out = rows.select(*PRICE_COLUMNS).withColumn("year", F.year("date"))
-        # Range partitioning on (year, ticker, date) spreads a big year, and a hot
-        # ticker, over many tasks while each file stays sorted for data skipping.
-        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        writer = out.repartitionByRange(n, "year", "ticker", "date").sortWithinPartitions("year", "ticker", "date").write.mode(mode)
+        # No shuffle: each task writes its own rows, sorted so every file covers
+        # a narrow ticker range of one year (data skipping on ticker and date).
+        writer = out.sortWithinPartitions("year", "ticker", "date").write.mode(mode)
         if dynamic:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("year").parquet(self.path)
