@@ -154,3 +154,30 @@ def test_stamped_ids_are_stable_and_negative(spark):
     b = bf.stamp_rows(bars, "2024-02-13 00:00:00").collect()
     assert [r["id"] for r in a] == [r["id"] for r in b]
     assert all(r["id"] < 0 for r in a) and len({r["id"] for r in a}) == 2
+
+
+def test_ensure_tables_creates_once_and_loads_prices(spark, tmp_path):
+    from tickerbook.plans import store as store_jobs
+
+    folder = _small_index(spark, str(tmp_path / "tables"))
+    root = str(tmp_path / "stored")
+    first = {r["table"]: r["rows"] for r in store_jobs.ensure_tables(spark, folder, root).collect()}
+    assert first == {"companies": 0, "changes": 0, "prices": 5}
+    again = {r["table"]: r["rows"] for r in store_jobs.ensure_tables(spark, folder, root).collect()}
+    assert again == first
+
+
+def test_gap_length_quantiles_are_within_one_percent_of_exact(spark):
+    from tickerbook.operators import gaps
+    from tests.conftest import data_root
+
+    w = IndexWindow(spark, str(data_root() / "sf0.01"))
+    runs = sorted(r["missing_count"] for r in gaps.session_ranges(w.missing, 1).collect())
+    got = {r["p"]: (r["length"], r["runs"]) for r in gaps.gap_length_quantiles(w.missing).collect()}
+    n = len(runs)
+    assert got[1.0] == (runs[-1], n)
+    for p in (0.5, 0.9, 0.99):
+        length, total = got[p]
+        assert total == n
+        ranks = [i + 1 for i, v in enumerate(runs) if v == length]
+        assert any((p - 0.01) * n <= rank <= (p + 0.01) * n for rank in ranks) or length in runs[int((p - 0.01) * n): int((p + 0.01) * n) + 1]

@@ -133,12 +133,13 @@ def ticker_bounds(prices: DataFrame) -> DataFrame:
 def coverage_status(prices: DataFrame) -> DataFrame:
     """Classify each stored ticker by whether its history starts late or ends early.
 
-    The whole table's bounds enter as scalar subqueries, so no join is needed.
+    The whole table's first and last dates are taken from the per-ticker
+    bounds (a small aggregate) as scalar subqueries, so the price table is
+    scanned once and no join is needed.
     """
-    overall = overall_bounds(prices)
-    start = overall.select("start_date").scalar()
-    end = overall.select("end_date").scalar()
     per = ticker_bounds(prices)
+    start = per.select(F.min("stock_start_date")).scalar()
+    end = per.select(F.max("stock_end_date")).scalar()
     late = F.col("stock_start_date") > F.col("start_date")
     early = F.col("stock_end_date") < F.col("end_date")
     status = (
