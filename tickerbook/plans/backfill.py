@@ -239,10 +239,22 @@ def upsert_prices(
     load_ts: str = DEFAULT_LOAD_TS,
     store_path: str | None = None,
 ) -> DataFrame:
-    """Merge every landed delivery into the stored prices and write the result in place."""
+    """Merge every landed delivery into the stored prices and write the result in place.
+
+    With ``store_path`` the table there is replaced by the merged table (it is
+    created from the folder's ``price_history`` when absent). Without it, the
+    folder's ``price_history`` is read directly and the merged table is
+    written to a new store under the shared checkpoint folder, so the landed
+    table is never copied first.
+    """
     t = Tables(spark, tables_dir)
-    store = _open_store(spark, t, store_path, "upsert")
-    stored = clean_prices(store.read(), "dash", keep_ids=True)
+    if store_path:
+        store = _open_store(spark, t, store_path, "upsert")
+        current = store.read()
+    else:
+        store = PriceStore(spark, f"{fresh_work_dir(spark, 'upsert')}/prices")
+        current = t.price_history
+    stored = clean_prices(current, "dash", keep_ids=True)
     merged = bf.upsert_prices(stored, vendor.latest_vendor_bars(deliveries(t)), load_ts)
     staged = store.stage(merged, "merged")
     store.seed(staged)
