@@ -7,7 +7,6 @@ lookback window is 60 months before 2027-01-01 unless given.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickerbook.operators import calendar as cal
 from tickerbook.operators import gaps, membership
@@ -142,5 +141,3 @@ def constituent_log_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame
     t = IndexWindow(spark, tables_dir).tables
     return membership.constituent_log_conflicts(t.index_companies, t.index_changes)
 
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {"DataFrame", "SparkSession", "F", "cal", "gaps", "membership", "IndexWindow", "DEFAULT_AS_OF", "DEFAULT_MONTHS", "annotations"}]
