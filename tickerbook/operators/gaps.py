@@ -20,22 +20,30 @@ from tickerbook.functions.text import ticker_key
 from tickerbook.operators.common import global_rank, usable
 
 
-def usable_price_keys(prices: DataFrame, start: str | dt.date | None = None, end: str | dt.date | None = None) -> DataFrame:
+def usable_price_keys(
+    prices: DataFrame,
+    start: str | dt.date | None = None,
+    end: str | dt.date | None = None,
+    members: DataFrame | None = None,
+) -> DataFrame:
     """Distinct ``(ticker, date)`` keys of stored bars with a usable open.
 
-    ``start`` and ``end`` (exclusive) bound the dates read from storage.
+    ``start`` and ``end`` (exclusive) bound the dates read from storage. With
+    ``members`` (a ``ticker, date`` table such as the membership timeline) only
+    keys of member sessions are kept; the semi join comes before the dedup, so
+    bars outside membership are dropped where they are read. Adaptive
+    execution broadcasts the member keys when their measured size allows and
+    sort-merges otherwise.
     """
     df = prices.where(F.col("open").isNotNull() & F.col("date").isNotNull())
     if start is not None:
         df = df.where(F.col("date") >= F.lit(to_date(start)))
     if end is not None:
         df = df.where(F.col("date") < F.lit(to_date(end)))
-    return (
-        df.where(usable("open"))
-        .select(ticker_key("ticker").alias("ticker"), "date")
-        .where(F.col("ticker").isNotNull())
-        .distinct()
-    )
+    keys = df.where(usable("open")).select(ticker_key("ticker").alias("ticker"), "date").where(F.col("ticker").isNotNull())
+    if members is not None:
+        keys = keys.join(members.select("ticker", "date"), ["ticker", "date"], "left_semi")
+    return keys.distinct()
 
 
 def missing_prices(timeline: DataFrame, present: DataFrame) -> DataFrame:

@@ -85,9 +85,14 @@ class IndexWindow:
     def present(self) -> DataFrame:
         return gaps.usable_price_keys(self.prices, self.start, self.end)
 
+    @cached_property
+    def member_present(self) -> DataFrame:
+        """Usable stored keys of member sessions only."""
+        return gaps.usable_price_keys(self.prices, self.start, self.end, members=self.timeline)
+
     @cached_property
     def missing(self) -> DataFrame:
-        return gaps.missing_prices(self.timeline, self.present)
+        return gaps.missing_prices(self.timeline, self.member_present)
 
     @cached_property
     def islands(self) -> DataFrame:
