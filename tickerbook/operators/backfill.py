@@ -59,6 +59,7 @@ def backfill_plan(sub_batches: DataFrame, calendar: DataFrame) -> DataFrame:
     """
     first = F.to_date("first_missing_date")
     last = F.to_date("last_missing_date")
+    # The calendar has one row per session of the window, so it is safe to broadcast.
     sessions = F.broadcast(calendar.select("date", "session_no"))
     plan = (
         sub_batches.select(
