@@ -250,9 +250,17 @@ def upsert_prices(stored: DataFrame, latest: DataFrame, load_ts: str | dt.dateti
 
 
 def _ts(value: str | dt.datetime | None) -> Column:
+    """A load timestamp as an exact instant; text without an offset is read as UTC.
+
+    Built from epoch microseconds, so the session time zone cannot shift it.
+    """
     if value is None:
         return F.current_timestamp()
-    return F.lit(value).cast("timestamp") if isinstance(value, str) else F.lit(value)
+    moment = dt.datetime.fromisoformat(value) if isinstance(value, str) else value
+    if moment.tzinfo is None:
+        moment = moment.replace(tzinfo=dt.timezone.utc)
+    micros = (moment - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
+    return F.timestamp_micros(F.lit(micros))
 
 
 def _date(value: str | dt.date) -> dt.date:
