@@ -14,6 +14,7 @@ from tickerbook.operators import backfill as bf
 from tickerbook.operators import vendor
 from tickerbook.plans import backfill as jobs
 from tickerbook.plans.context import IndexWindow
+from tickerbook.schemas import VENDOR_BARS
 from tickerbook.sources.store import PriceStore
 from tests.conftest import d, write_tables
 
@@ -56,7 +57,7 @@ def test_latest_bar_prefers_latest_usable_delivery(spark):
             (6, "ABC-B", d("2024-01-03"), 13.0, t1),
         ]
     )
-    bars = spark.createDataFrame(rows, vendor.LONG_COLUMNS and "request_id bigint, ticker string, date date, open double, high double, low double, close double, volume double, fetched_at timestamp")
+    bars = spark.createDataFrame(rows, VENDOR_BARS)
     got = {(r["ticker"], r["date"].day): (r["open"], r["request_id"]) for r in vendor.latest_vendor_bars(bars).collect()}
     assert got == {("ABC-B", 2): (11.0, 2), ("ABC-B", 3): (13.0, 6)}
 
