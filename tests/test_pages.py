@@ -99,3 +99,35 @@ def test_load_snapshot_replaces_both_tables(spark, tmp_path):
     assert changes.count() == 2
     no_tables = _pages(spark, [(2, "u", dt.datetime(2024, 1, 3), 200, dt.datetime(2024, 1, 2), "<p>none</p>")])
     assert load_snapshot(no_tables, str(tmp_path / "companies"), str(tmp_path / "changes")) is None
+
+
+def test_refresh_index_tables_loads_the_newest_changed_page(spark, tmp_path):
+    from tests.conftest import write_tables
+    from tickerbook.plans.pages import refresh_index_tables
+
+    t = dt.datetime
+    body = CHANGES_TABLE + CONSTITUENTS_TABLE
+    folder = write_tables(
+        spark,
+        str(tmp_path / "tables"),
+        page_snapshots=[
+            (1, "u", t(2024, 1, 2), 200, t(2024, 1, 1), "<p>old</p>"),
+            (2, "u", t(2024, 1, 3), 200, t(2024, 1, 2), body),
+            (3, "u", t(2024, 1, 4), 304, None, None),
+        ],
+        refresh_state=[("u", t(2023, 12, 1))],
+    )
+    work = str(tmp_path / "work")
+    markers = {r["url"]: r["last_modified"] for r in refresh_index_tables(spark, folder, work).collect()}
+    assert markers == {"u": t(2024, 1, 2)}
+    assert spark.read.parquet(f"{work}/companies").count() == 2
+    assert spark.read.parquet(f"{work}/changes").count() == 2
+
+
+def test_range_dates_are_coerced(spark):
+    from tickerbook.functions.dates import coerce_range_dates
+
+    rows = spark.createDataFrame([("2024-01-02", "not a date"), (None, "2024-01-05")], "first_date string, last_date string")
+    got = coerce_range_dates(rows).collect()
+    assert got[0]["first_date"] == dt.datetime(2024, 1, 2) and got[0]["last_date"] is None
+    assert got[1]["first_date"] is None and got[1]["last_date"] == dt.datetime(2024, 1, 5)

@@ -52,6 +52,13 @@ def parse_long_date(c: Column | str) -> Column:
     return F.when(text.rlike(LONG_DATE_PATTERN), F.try_to_date(iso, "yyyy-MM-dd"))
 
 
+def coerce_range_dates(ranges, first: str = "first_date", last: str = "last_date"):
+    """Type a table of text date ranges: unreadable text becomes NULL; no rows give no rows."""
+    return ranges.withColumn(first, F.try_to_timestamp(F.col(first))).withColumn(
+        last, F.try_to_timestamp(F.col(last))
+    )
+
+
 def iso_date(c: Column | str) -> Column:
     """A date as ``yyyy-MM-dd`` text."""
     return F.date_format(F.col(c) if isinstance(c, str) else c, "yyyy-MM-dd")
