@@ -11,7 +11,7 @@ arrive late close or split ranges reported earlier.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerbook.functions.text import ticker_key
@@ -30,8 +30,22 @@ def _ranges(timeline: DataFrame, present: DataFrame) -> DataFrame:
     return gaps.format_ranges(gaps.gap_ranges(gaps.gap_islands(missing), 2))
 
 
+# Tickers are spread over this many hash buckets; a micro-batch reads only the
+# buckets of the tickers it touched.
+BUCKETS = 64
+
+
+def _bucket(ticker: Column) -> Column:
+    return F.pmod(F.xxhash64(ticker), F.lit(BUCKETS)).cast("int")
+
+
 class GapMonitor:
-    """Versioned missing-range report over a fixed membership timeline."""
+    """Versioned missing-range report over a fixed membership timeline.
+
+    The timeline and the recorded price keys are partitioned by ticker bucket,
+    so the work of a micro-batch grows with the tickers it touched, not with
+    everything recorded so far.
+    """
 
     def __init__(self, spark: SparkSession, window: IndexWindow, work_dir: str):
         self.spark = spark
@@ -44,22 +58,22 @@ class GapMonitor:
         try:
             self.spark.read.schema("date date").parquet(self.timeline_path)
         except AnalysisException:
-            self.window.timeline.write.mode("overwrite").parquet(self.timeline_path)
+            timeline = self.window.timeline.withColumn("bucket", _bucket(F.col("ticker")))
+            timeline.write.mode("overwrite").partitionBy("bucket").parquet(self.timeline_path)
             empty = self.spark.createDataFrame([], KEY_SCHEMA)
             _ranges(self.timeline(), empty).write.mode("overwrite").parquet(f"{self.work}/report/batch_id=-1")
 
-    def timeline(self) -> DataFrame:
-        return self.spark.read.parquet(self.timeline_path)
+    def timeline(self, buckets: list[int] | None = None) -> DataFrame:
+        df = self.spark.read.parquet(self.timeline_path)
+        return (df if buckets is None else df.where(F.col("bucket").isin(buckets))).drop("bucket")
 
     def reports(self) -> DataFrame:
         return self.spark.read.schema(REPORT_SCHEMA + ", batch_id bigint").parquet(f"{self.work}/report")
 
-    def keys(self, upto: int) -> DataFrame:
-        try:
-            df = self.spark.read.schema(KEY_SCHEMA + ", batch_id bigint").parquet(f"{self.work}/present")
-        except AnalysisException:
-            return self.spark.createDataFrame([], KEY_SCHEMA)
-        return df.where(F.col("batch_id") <= upto).select("ticker", "date").distinct()
+    def keys(self, upto: int, buckets: list[int]) -> DataFrame:
+        df = self.spark.read.schema(KEY_SCHEMA + ", batch_id bigint, bucket int").parquet(f"{self.work}/present")
+        pruned = df.where((F.col("batch_id") <= upto) & F.col("bucket").isin(buckets))
+        return pruned.select("ticker", "date").distinct()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         w = self.window
@@ -68,16 +82,25 @@ class GapMonitor:
             .select(ticker_key("ticker").alias("ticker"), "date")
             .where(F.col("ticker").isNotNull())
             .distinct()
+            .withColumn("bucket", _bucket(F.col("ticker")))
         )
-        keys.write.mode("overwrite").parquet(f"{self.work}/present/batch_id={batch_id}")
-        touched = self.spark.read.parquet(f"{self.work}/present/batch_id={batch_id}").select("ticker").distinct()
+        folder = f"{self.work}/present/batch_id={batch_id}"
+        keys.write.mode("overwrite").partitionBy("bucket").parquet(folder)
+        written = self.spark.read.schema(KEY_SCHEMA + ", bucket int").parquet(folder)
+        touched = written.select("ticker").distinct()
+        # At most BUCKETS small integers, used to prune folders.
+        buckets = [r["bucket"] for r in written.select("bucket").distinct().collect()]
         reports = self.reports().where(F.col("batch_id") < batch_id)
         previous_id = reports.agg(F.max("batch_id")).scalar()
         previous = reports.where(F.col("batch_id") == previous_id).drop("batch_id")
-        kept = previous.join(touched, "ticker", "left_anti")
-        timeline = self.timeline().join(touched, "ticker", "left_semi")
-        fresh = _ranges(timeline, self.keys(batch_id).join(touched, "ticker", "left_semi"))
-        kept.unionByName(fresh).write.mode("overwrite").parquet(f"{self.work}/report/batch_id={batch_id}")
+        if buckets:
+            kept = previous.join(touched, "ticker", "left_anti")
+            timeline = self.timeline(buckets).join(touched, "ticker", "left_semi")
+            fresh = _ranges(timeline, self.keys(batch_id, buckets).join(touched, "ticker", "left_semi"))
+            report = kept.unionByName(fresh)
+        else:
+            report = previous
+        report.write.mode("overwrite").parquet(f"{self.work}/report/batch_id={batch_id}")
 
     def current(self) -> DataFrame:
         """The newest report version."""
