@@ -110,7 +110,8 @@ def test_backfill_pass_is_idempotent_and_replaces_rows_without_open(spark, tmp_p
     again, written_again = jobs.run_backfill_pass(w, store, latest, "2024-01-13", "2024-01-13 00:00:00", log_path)
     assert written_again == 0
     logged = [json.loads(line) for p in Path(log_path).rglob("*.json") for line in p.read_text().splitlines()]
-    assert {(x["ticker"], x["start_date"]) for x in logged} == {("AAA", "2024-01-03"), ("AAA", "2024-01-10")} or logged == []
+    # Both ranges got some bars, so neither request is logged as unavailable.
+    assert logged == []
 
 
 def test_backfill_until_complete_stops_on_an_unfillable_range(spark, tmp_path):
