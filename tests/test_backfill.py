@@ -183,3 +183,17 @@ def test_gap_length_quantiles_are_within_one_percent_of_exact(spark):
         assert total == n
         ranks = [i + 1 for i, v in enumerate(runs) if v == length]
         assert any((p - 0.01) * n <= rank <= (p + 0.01) * n for rank in ranks) or length in runs[int((p - 0.01) * n): int((p + 0.01) * n) + 1]
+
+
+def test_unserved_ranges_go_to_the_daily_log(spark, tmp_path):
+    folder = _small_index(spark, str(tmp_path / "tables"), with_vendor=False)
+    w = _window(spark, folder)
+    store = PriceStore(spark, str(tmp_path / "store" / "prices")).seed(w.tables.price_history)
+    latest = vendor.latest_vendor_bars(vendor.union_batches(w.tables.vendor_bars, w.tables.vendor_panels))
+    log_path = str(tmp_path / "unavailable")
+    _, written = jobs.run_backfill_pass(w, store, latest, "2024-01-13", "2024-01-13 00:00:00", log_path)
+    assert written == 0
+    files = list(Path(log_path).glob("run_date=2024-01-13/*.json"))
+    assert len(files) == 1
+    logged = {(x["ticker"], x["start_date"], x["last_date"]) for x in map(json.loads, files[0].read_text().splitlines())}
+    assert logged == {("AAA", "2024-01-03", "2024-01-05"), ("AAA", "2024-01-10", "2024-01-11")}
