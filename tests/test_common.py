@@ -28,3 +28,24 @@ def test_keep_latest_takes_the_greatest_order_then_the_rest(spark):
     df = spark.createDataFrame(rows, "k string, t int, v double")
     got = {r["k"]: (r["t"], r["v"]) for r in keep_latest(df, ["k"], ["t"]).collect()}
     assert got == {"x": (2, 7.0), "y": (1, 1.0)}
+
+
+def test_quarantine_names_the_first_rule_each_row_breaks(spark):
+    import datetime as dt
+
+    from tickerbook.operators.cleaning import quarantine_invalid_prices
+    from tickerbook.schemas import PRICE_HISTORY
+
+    day, ts, nan = dt.date(2024, 1, 2), dt.datetime(2024, 1, 3), float("nan")
+    rows = [
+        (1, " \t", day, 1.0, 1.0, 1.0, 1.0, 1, ts),
+        (2, "AAA", None, 1.0, 1.0, 1.0, 1.0, 1, ts),
+        (3, "ABCDEFGHIJK", day, None, 1.0, 1.0, 1.0, 1, ts),
+        (4, "BBB", day, nan, 1.0, 1.0, 1.0, 1, ts),
+        (5, "CCC", day, 2.0, 1.0, 1.0, 1.0, 1, ts),
+        (6, " CCC ", day, 1.0, 1.0, 1.0, 1.0, 1, ts),
+        (7, "DDD", day, 1.0, 1.0, 1.0, 1.0, 1, ts),
+        (8, "DDD", day, 1.0, 1.0, 1.0, 1.0, 1, ts),
+    ]
+    got = {r["id"]: r["reason"] for r in quarantine_invalid_prices(spark.createDataFrame(rows, PRICE_HISTORY)).collect()}
+    assert got == {1: "null_key", 2: "null_key", 3: "ticker_too_long", 4: "no_open", 5: "duplicate_key", 8: "duplicate_key"}
