@@ -4,8 +4,8 @@ Vectors of small integers are treated like documents of weighted terms: a term
 is a dimension together with a sign. For each query, a term's bound is the most
 it can add to any score in the shard. The terms whose bounds together stay below
 the k-th best score so far are non-essential: a row that has only those cannot
-win. So the essential terms' postings are traversed, and the others are only
-looked up for rows that can still compete. Shards are searched independently,
+win. So the essential terms are summed for all rows, and the others only looked
+up for rows that can still compete. Shards are searched independently,
 each block of queries against each, and their best rows are merged.
 
 Null vectors, and those with a null or non-finite component, take no part. A
@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 #: Rows of a shard and queries of a block, which bound what one task holds.
 SHARD_ROWS = 8192
 QUERY_ROWS = 1024
+#: Terms looked up between two tests of whether a row still competes.
+PROBED = 8
 
 
 def quantize(df: DataFrame, key: str, vector: str, scale: float = 64.0) -> DataFrame:
@@ -44,50 +46,40 @@ def _matrix(table: pa.Table, width: int) -> np.ndarray:
 
 
 class Shard:
-    """Rows of vectors with the postings of each term."""
+    """Rows of vectors, by dimension. Few components are zero, so a term's postings are a whole column."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        order = np.argsort(ids, kind="stable")
-        self.ids, self.by_dimension = ids[order], np.ascontiguousarray(vectors[order].T)
-        self.postings = {}
-        self.most = np.stack([np.maximum(self.by_dimension.max(1), 0), np.maximum(-self.by_dimension.min(1), 0)])
-        for d, values in enumerate(self.by_dimension):
-            self.postings[d, 0], self.postings[d, 1] = np.flatnonzero(values > 0), np.flatnonzero(values < 0)
+        self.ids = ids
+        self.columns = np.ascontiguousarray(vectors.T, np.float64)  # integers, exact up to 2**53
+        self.most = np.maximum(self.columns.max(1), 0)
+        self.least = np.maximum(-self.columns.min(1), 0)
 
     def search(self, own: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the k best rows, best first."""
-        negative = (query < 0).astype(int)
-        bounds = np.abs(query) * self.most[negative, np.arange(len(query))]
+        query = query.astype(np.float64)
+        bounds = np.abs(query) * np.where(query < 0, self.least, self.most)
         terms = np.argsort(-bounds, kind="stable")
         left = np.append(np.cumsum(bounds[terms][::-1])[::-1], 0)  # what the terms from here on can add
 
-        # Some rows, those strongest in the first terms, are scored outright for a first k-th best score.
-        lead = sum(query[d] * self.by_dimension[d] for d in terms[:4]) if len(terms) else np.zeros(len(self.ids), np.int64)
+        # The rows strongest in the first terms are scored outright, for a first k-th best score.
+        lead = query[terms[:PROBED]] @ self.columns[terms[:PROBED]]
         first = np.argpartition(-lead, min(4 * k, len(lead) - 1))[: 4 * k + 1]
         first = first[self.ids[first] != own]
-        scores = query @ self.by_dimension[:, first]
-        least = np.partition(scores, -k)[-k] if len(scores) >= k else np.iinfo(np.int64).min
-
-        # A row without an essential term scores no more than the others' bounds.
-        essential = int(np.argmax(left < least)) if (left < least).any() else len(terms)
-        if least <= 0:  # rows without any positive term can win too
-            rows = np.arange(len(self.ids))
-        else:
-            met = np.zeros(len(self.ids), bool)
-            for d in terms[:essential]:
-                met[self.postings[d, negative[d]]] = True
-                if met.all():
-                    break
-            rows = np.flatnonzero(met)
-        rows = rows[self.ids[rows] != own]
-        scores = np.zeros(len(rows), np.int64)
-        for i, d in enumerate(terms):
-            scores += query[d] * self.by_dimension[d, rows]
-            able = scores + left[i + 1] >= least
-            if len(able) and able.mean() < 0.8:
-                rows, scores = rows[able], scores[able]
+        scores = query @ self.columns[:, first]
+        enough = np.partition(scores, -k)[-k] if len(scores) >= k else -np.inf
+
+        # From here on, the terms together cannot lift a row without the others into the best k.
+        essential = max(int(np.argmax(left < enough)) if left[-1] < enough else len(terms), PROBED)
+        scores = lead + query[terms[PROBED:essential]] @ self.columns[terms[PROBED:essential]]
+        able = (scores + left[min(essential, len(terms))] >= enough) & (self.ids != own)
+        rows, scores = np.flatnonzero(able), scores[able]
+        for at in range(essential, len(terms), PROBED):
+            some = terms[at : at + PROBED]
+            scores = scores + query[some] @ self.columns[np.ix_(some, rows)]
+            able = scores + left[min(at + PROBED, len(terms))] >= enough
+            rows, scores = rows[able], scores[able]
         best = np.lexsort((self.ids[rows], -scores))[:k]
-        return self.ids[rows[best]], scores[best]
+        return self.ids[rows[best]], scores[best].astype(np.int64)
 
 
 def top_k(queries: DataFrame, rows: DataFrame, k: int) -> DataFrame:
