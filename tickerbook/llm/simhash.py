@@ -36,6 +36,8 @@ AT_ONCE = 1 << 15
 BLOCK = 2048
 #: Cost of a shuffled row, in comparisons.
 ROW_COST = 500
+#: Rows that one fingerprint may become in a partition; plans that need more are not considered.
+MOST_PROBES = 1000
 
 
 def fingerprint(text: str | None, words: int = 4) -> int:
@@ -105,7 +107,8 @@ def partition_bits(total: int, both: np.ndarray, parts: int) -> list[list[int]]:
 
 def allocate(total: int, both: np.ndarray, max_bits: int) -> list[tuple[list[int], int]]:
     """The cheapest partitions with their thresholds: pairs of (bits, threshold), those of -1 left out."""
-    p = np.diag(both) / max(total, 1)
+    total = max(total, 1)
+    p = np.diag(both) / total
     best: tuple[float, list] = (float("inf"), [])
     for parts in range(1, max_bits + 2):
         groups = partition_bits(total, both, parts)
@@ -118,12 +121,15 @@ def allocate(total: int, both: np.ndarray, max_bits: int) -> list[tuple[list[int
             grown: dict[int, tuple[float, list]] = {}
             for spent, (cost, chosen) in plans.items():
                 for t in range(-1, max_bits - spent + 1):
-                    rows = total * sum(comb(len(bits), k) for k in range(t + 1))
+                    variants = sum(comb(len(bits), k) for k in range(t + 1))
+                    if variants > MOST_PROBES:
+                        break
+                    rows = total * variants
                     more = cost + ROW_COST * rows + total * rows * differ[: t + 1].sum() / 2
                     if more < grown.get(spent + t + 1, (float("inf"),))[0]:
                         grown[spent + t + 1] = (more, [*chosen, (bits, t)])
             plans = grown
-        best = min(best, plans[max_bits + 1], key=lambda x: x[0])
+        best = min(best, plans.get(max_bits + 1, best), key=lambda x: x[0])
     return [(bits, t) for bits, t in best[1] if t >= 0]
 
 

@@ -31,7 +31,7 @@ SIZE = 8
 WIDTHS = (1, 2, 3)
 FILTERS = 8
 #: Labelled documents learned from, at most about so many.
-LEARNED_TEXTS = 12_000
+LEARNED_TEXTS = 8_000
 #: Scores from here on count as toxic.
 THRESHOLD = 0.3
 #: A language needs so many toxic and so many other examples for a threshold of its own.
