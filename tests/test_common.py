@@ -49,3 +49,9 @@ def test_quarantine_names_the_first_rule_each_row_breaks(spark):
     ]
     got = {r["id"]: r["reason"] for r in quarantine_invalid_prices(spark.createDataFrame(rows, PRICE_HISTORY)).collect()}
     assert got == {1: "null_key", 2: "null_key", 3: "ticker_too_long", 4: "no_open", 5: "duplicate_key", 8: "duplicate_key"}
+
+
+def test_ranks_stay_unique_on_many_rows_with_further_columns(spark):
+    rows = spark.range(200_000, numPartitions=8).select((F.col("id") * 7919 % 200_000).alias("k"), F.sha2(F.col("id").cast("string"), 256).alias("note"))
+    ranked = global_rank(rows, [F.col("k")])
+    assert ranked.where("rank != k + 1").count() == 0

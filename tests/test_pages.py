@@ -123,6 +123,24 @@ def test_refresh_index_tables_loads_the_newest_changed_page(spark, tmp_path):
     assert spark.read.parquet(f"{work}/companies").count() == 2
     assert spark.read.parquet(f"{work}/changes").count() == 2
 
+    newer = write_tables(
+        spark,
+        str(tmp_path / "later"),
+        page_snapshots=[(4, "u", t(2024, 2, 3), 200, t(2024, 2, 2), body.replace("<td>", "<td> "))],
+        refresh_state=[("u", t(2023, 12, 1))],
+    )
+    markers = {r["url"]: r["last_modified"] for r in refresh_index_tables(spark, newer, work).collect()}
+    assert markers == {"u": t(2024, 2, 2)}
+
+
+def test_a_table_whose_write_stopped_is_not_there(spark, tmp_path):
+    from tickerbook.sources.store import exists
+
+    (tmp_path / "table" / "_temporary").mkdir(parents=True)
+    assert not exists(spark, str(tmp_path / "table")) and not exists(spark, str(tmp_path / "none"))
+    spark.range(0).write.mode("overwrite").parquet(str(tmp_path / "table"))
+    assert exists(spark, str(tmp_path / "table"))
+
 
 def test_range_dates_are_coerced(spark):
     from tickerbook.functions.dates import coerce_range_dates
@@ -131,3 +149,13 @@ def test_range_dates_are_coerced(spark):
     got = coerce_range_dates(rows).collect()
     assert got[0]["first_date"] == dt.datetime(2024, 1, 2) and got[0]["last_date"] is None
     assert got[1]["first_date"] is None and got[1]["last_date"] == dt.datetime(2024, 1, 5)
+
+
+def test_header_columns_skip_places_taken_from_above():
+    page = (
+        '<table id="changes"><tr><th rowspan=2>A<th colspan=2>B<th rowspan=3>C'
+        "<tr><th>x<th>B<tr><th>deep<th>y<th><table><tr><td>in</table>z<tr><td>1<td>2<td>3<td>4</table>"
+    )
+    rows = html.parse_tables(page)
+    assert rows[0][4] == ["A deep", "B x y", "B inz", "C"]
+    assert [r[2] for r in rows] == ["header", "header", "header", "data"]

@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerbook.session import fresh_work_dir
+
 
 def nan_to_null(c: Column | str) -> Column:
     """NaN becomes NULL; other values (NULL included) pass unchanged."""
@@ -60,8 +62,9 @@ def expand_dates(lo: Column, hi: Column) -> Column:
 def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
     """Number all rows from 1 in ``order`` without pulling them into one task.
 
-    Rows are range-partitioned on the order and sorted within each partition;
-    a row's number is its position in its partition plus the row count of all
+    Rows are range-partitioned on the order, sorted within each partition and
+    written once to the shared work folder, because range boundaries are sampled
+    anew whenever a plan runs; a row's number is its position in its partition plus the row count of all
     earlier partitions. Only one row per partition is gathered to compute the
     offsets. ``order`` must be a total order for the numbering to be unique.
     """
@@ -72,6 +75,9 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> D
         .withColumn("_part", F.shiftright("_mid", 33))
         .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
     )
+    path = f"{fresh_work_dir(df.sparkSession, 'rank')}/rows"
+    numbered.write.parquet(path)
+    numbered = df.sparkSession.read.schema(numbered.schema).parquet(path)
     counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # One row per partition, so the offsets table is bounded by the partition count.

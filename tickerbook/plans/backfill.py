@@ -186,7 +186,6 @@ def backfill_until_complete(
     run_date: str = DEFAULT_RUN_DATE,
     load_ts: str = DEFAULT_LOAD_TS,
     store_path: str | None = None,
-    max_passes: int = 100,
 ) -> DataFrame:
     """Repeat passes until one stores nothing; report the ranges still missing.
 
@@ -198,7 +197,7 @@ def backfill_until_complete(
     store = _open_store(spark, w.tables, store_path, "backfill")
     latest = store.stage(vendor.latest_vendor_bars(deliveries(w.tables)), "latest")
     passes = 0
-    while passes < max_passes:
+    while True:
         passes += 1
         _, n = run_backfill_pass(w, store, latest, run_date, load_ts, f"{store.path}_unavailable")
         if n == 0:

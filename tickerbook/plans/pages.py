@@ -46,5 +46,5 @@ def refresh_index_tables(spark: SparkSession, tables_dir: str, work_dir: str | N
     work = work_dir or fresh_work_dir(spark, "index-refresh")
     t = Tables(spark, tables_dir)
     refresher = PageRefresher(spark, t.refresh_state, work)
-    refresher.apply(t.page_snapshots, 0)
+    refresher.apply(t.page_snapshots, refresher.next_batch())
     return refresher.markers()

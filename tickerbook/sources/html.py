@@ -10,8 +10,10 @@ and colspan) is flattened in the same pass and carried on every row as the
 from __future__ import annotations
 
 import sys
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import count, repeat, takewhile
 
 import pyarrow as pa
 
@@ -135,34 +137,20 @@ class _TableParser(HTMLParser):
         self.row = None
 
 
-def _flatten_header(rows: list[list[_Cell]]) -> list[str]:
-    """Place header cells on a grid by rowspan/colspan and join each column's distinct texts."""
-    grid: list[list[str | None]] = []
-    for r, row in enumerate(rows):
-        while len(grid) <= r:
-            grid.append([])
-        for cell in row:
-            c = 0
-            while c < len(grid[r]) and grid[r][c] is not None:
-                c += 1
-            text = cell.text
-            for i in range(cell.rowspan):
-                while len(grid) <= r + i:
-                    grid.append([])
-                line = grid[r + i]
-                for j in range(cell.colspan):
-                    while len(line) <= c + j:
-                        line.append(None)
-                    line[c + j] = text
-    width = max((len(line) for line in grid), default=0)
-    names = []
-    for c in range(width):
-        seen: list[str] = []
-        for line in grid:
-            if c < len(line) and line[c] is not None and line[c] not in seen:
-                seen.append(line[c])
-        names.append(" ".join(seen))
-    return names
+def _column_names(header: list[list[_Cell]]) -> list[str]:
+    """One name per column of a header: the different texts above it, from the top, joined by a space.
+
+    A column remembers its texts and the first row in which it is free again.
+    """
+    texts: defaultdict[int, dict[str, None]] = defaultdict(dict)
+    free_from: defaultdict[int, int] = defaultdict(int)
+    for number, cells in enumerate(header):
+        for cell in cells:
+            left = next(column for column in count() if free_from[column] <= number)
+            for column in range(left, left + cell.colspan):
+                texts[column][cell.text] = None
+                free_from[column] = number + cell.rowspan
+    return [" ".join(texts[column]) for column in range(max(texts, default=-1) + 1)]
 
 
 def parse_tables(html: str | None, wanted: tuple[str, ...] = TABLE_IDS) -> list[tuple[str, int, str, list[str], list[str]]]:
@@ -178,28 +166,14 @@ def parse_tables(html: str | None, wanted: tuple[str, ...] = TABLE_IDS) -> list[
     parser.feed(html)
     parser.close()
     parser._close_row()
-    out = []
-    for table_id in wanted:
-        rows = parser.tables.get(table_id)
-        if rows is None:
-            continue
-        header: list[list[_Cell]] = []
-        data: list[list[_Cell]] = []
-        in_header = True
-        for row in rows:
-            if in_header and any(cell.tag == "th" for cell in row):
-                header.append(row)
-                continue
-            in_header = False
-            tds = [cell for cell in row if cell.tag == "td"]
-            if tds:
-                data.append(tds)
-        columns = _flatten_header(header)
-        kept = [("header", [cell.text for cell in row]) for row in header]
-        kept += [("data", [cell.text for cell in row]) for row in data]
-        for row_no, (kind, cells) in enumerate(kept):
-            out.append((table_id, row_no, kind, cells, columns))
-    return out
+    found = []
+    for table_id, rows in sorted(parser.tables.items(), key=lambda table: wanted.index(table[0])):
+        header = list(takewhile(lambda row: any(cell.tag == "th" for cell in row), rows))
+        data = ([cell for cell in row if cell.tag == "td"] for row in rows[len(header) :])
+        kept = [*zip(repeat("header"), header), *zip(repeat("data"), filter(None, data))]
+        columns = _column_names(header)
+        found += [(table_id, i, kind, [cell.text for cell in row], columns) for i, (kind, row) in enumerate(kept)]
+    return found
 
 
 def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,12 +25,13 @@ WRITE_MODES = ("overwrite", "append", "ignore", "error")
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    """True when a Parquet table (possibly empty) is stored at ``path``."""
-    try:
-        spark.read.schema("x int").parquet(path)
-        return True
-    except AnalysisException:
-        return False
+    """True when a table (possibly empty) was completely written to ``path``.
+
+    Spark marks a folder once all its files are in place; one without the mark
+    is left over from a write that stopped.
+    """
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: tuple[str, ...] = ()) -> None:

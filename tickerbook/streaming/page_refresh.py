@@ -46,6 +46,15 @@ class PageRefresher:
         both = self.start_markers.unionByName(versions)
         return both.groupBy("url").agg(F.max("last_modified").alias("last_modified"))
 
+    def next_batch(self) -> int:
+        """A batch id later than that of every stored marker version."""
+        try:
+            versions = self.spark.read.schema("batch_id bigint").parquet(f"{self.work}/markers")
+        except AnalysisException:
+            return 0
+        last = versions.agg(F.max("batch_id")).first()[0]
+        return 0 if last is None else last + 1
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         marker_path = f"{self.work}/markers/batch_id={batch_id}"
         if exists(self.spark, marker_path):
