@@ -64,6 +64,12 @@ def iso_date(c: Column | str) -> Column:
     return F.date_format(F.col(c) if isinstance(c, str) else c, "yyyy-MM-dd")
 
 
+def utc_date(c: Column | str) -> Column:
+    """The UTC day of a timestamp, whatever the session's time zone."""
+    seconds = F.unix_seconds(F.col(c) if isinstance(c, str) else c)
+    return F.date_from_unix_date(F.floor(seconds / 86400).cast("int"))
+
+
 def lookback_days(months: int) -> int:
     """Length of a lookback of ``months`` months in days: floor(30.35416 * months)."""
     return int(math.floor(DAYS_PER_MONTH * months))

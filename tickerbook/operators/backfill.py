@@ -11,11 +11,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerbook.functions.text import ticker_key
 from tickerbook.operators.common import expand_dates, global_rank, usable
+from tickerbook.session import written
 from tickerbook.sources.store import PriceStore
 
 # The vendor accepts at most this many tickers per request.
@@ -50,42 +52,41 @@ def fetch_sub_batches(ranges: DataFrame, size: int = MAX_TICKERS_PER_REQUEST) ->
     )
 
 
-def backfill_plan(sub_batches: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Ordered vendor requests: longest ranges first, exclusive vendor end dates.
+def timed_requests(sub_batches: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Vendor requests with their exclusive end date and length.
 
-    ``sessions`` counts the window sessions from ``start_date`` to the last
-    missing day; ``rank`` numbers all requests (sessions descending, then start,
-    last day and request number ascending).
+    ``sessions`` counts the window sessions from ``start_date`` to the last missing day.
     """
     first = F.to_date("first_missing_date")
     last = F.to_date("last_missing_date")
     # The calendar has one row per session of the window, so it is safe to broadcast.
     sessions = F.broadcast(calendar.select("date", "session_no"))
-    plan = (
+    return (
         sub_batches.select(
             first.alias("start_date"),
             F.date_add(last, 1).alias("end_date"),
             last.alias("_last"),
             "request_no",
             "tickers",
+            F.size("tickers").cast("int").alias("n_tickers"),
         )
         .join(sessions.select(F.col("date").alias("start_date"), F.col("session_no").alias("_s0")), "start_date", "left")
         .join(sessions.select(F.col("date").alias("_last"), F.col("session_no").alias("_s1")), "_last", "left")
         .withColumn("sessions", (F.col("_s1") - F.col("_s0") + 1).cast("bigint"))
     )
+
+
+def backfill_plan(sub_batches: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Ordered vendor requests: longest ranges first, exclusive vendor end dates.
+
+    ``rank`` numbers all requests (sessions descending, then start, last day and
+    request number ascending).
+    """
     ranked = global_rank(
-        plan,
+        timed_requests(sub_batches, calendar),
         [F.col("sessions").desc(), F.col("start_date").asc(), F.col("_last").asc(), F.col("request_no").asc()],
     )
-    return ranked.select(
-        "rank",
-        "start_date",
-        "end_date",
-        "sessions",
-        "request_no",
-        "tickers",
-        F.size("tickers").cast("int").alias("n_tickers"),
-    )
+    return ranked.select("rank", "start_date", "end_date", "sessions", "request_no", "tickers", "n_tickers")
 
 
 def plan_days(plan: DataFrame) -> DataFrame:
@@ -125,11 +126,20 @@ def log_unavailable(plan: DataFrame, served: DataFrame, run_date: str | dt.date)
 
 
 def write_unavailable_log(log: DataFrame, path: str) -> None:
-    """Write the log as one JSON-lines file per run day, each line a ticker and its dates."""
-    out = log.select(
-        "run_date", "ticker", F.col("start_date").cast("string"), F.col("last_date").cast("string")
-    )
-    out.repartition("run_date").write.mode("append").partitionBy("run_date").json(path)
+    """Write the log as one JSON-lines file per run day, each line a ticker and its dates.
+
+    What the same day logged before is kept, each ticker range once.
+    """
+    log = written(log.select("run_date", "ticker", "start_date", "last_date"), "unavailable")
+    merged = log
+    try:
+        earlier = log.sparkSession.read.schema(log.schema).json(path).select(*log.columns)
+        merged = written(log.union(earlier.join(log, "run_date", "left_semi").select(*log.columns)).distinct(), "unavailable")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    days = merged.repartition("run_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    days.partitionBy("run_date").json(path)
 
 
 def stamp_rows(bars: DataFrame, load_ts: str | dt.datetime) -> DataFrame:
@@ -186,8 +196,8 @@ def append_unique(candidates: DataFrame, store: PriceStore, load_ts: str | dt.da
     return staged.select("ticker", "date", "open", "high", "low", "close", "volume"), invalid
 
 
-def served_bars(missing: DataFrame, ranges: DataFrame, latest: DataFrame) -> DataFrame:
-    """Bars that fill missing days of the ranges: ``ticker, date, open..volume``.
+def served_bars(ranges: DataFrame, latest: DataFrame) -> DataFrame:
+    """Bars that fill the ranges: ``ticker, date, open..volume``.
 
     A range is served by the current vendor bar of its ticker for each of its
     days, both ends inclusive.
@@ -198,8 +208,7 @@ def served_bars(missing: DataFrame, ranges: DataFrame, latest: DataFrame) -> Dat
             F.sequence(F.to_date("first_missing_date"), F.to_date("last_missing_date"))
         ).alias("date"),
     )
-    wanted = days.join(missing.select("ticker", "date"), ["ticker", "date"], "left_semi")
-    return bars_to_store(wanted.join(latest, ["ticker", "date"]))
+    return bars_to_store(days.join(latest, ["ticker", "date"]))
 
 
 def merge_into_store(store: PriceStore, new_bars: DataFrame) -> None:

@@ -52,14 +52,15 @@ def clean_companies(companies: DataFrame, ticker_style: str = "compact", partiti
     )
 
 
-def parse_change_dates(changes: DataFrame) -> DataFrame:
-    """Validate the change log's long-form dates: ``id, effective_date, date, valid``."""
+def parse_change_dates(changes: DataFrame, *keep: str) -> DataFrame:
+    """Validate the change log's long-form dates: ``id, effective_date, date, valid`` and the columns to keep."""
     date = parse_long_date("effective_date")
     return changes.select(
         "id",
         "effective_date",
         date.alias("date"),
         F.coalesce(date.isNotNull(), F.lit(False)).alias("valid"),
+        *keep,
     )
 
 
@@ -93,7 +94,7 @@ def clean_changes(changes: DataFrame, ticker_style: str = "as_is", partition_col
 
 def unreadable_changes(changes: DataFrame) -> DataFrame:
     """The raw change rows whose effective date cannot be read, for the report."""
-    return changes.join(parse_change_dates(changes).where(~F.col("valid")).select("id"), "id", "left_semi")
+    return changes.where(parse_long_date("effective_date").isNull())
 
 
 def typed_prices(prices: DataFrame, ticker_style: str = "as_is") -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerbook.session import fresh_work_dir
+from tickerbook.session import written
 
 
 def nan_to_null(c: Column | str) -> Column:
@@ -75,9 +75,7 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> D
         .withColumn("_part", F.shiftright("_mid", 33))
         .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
     )
-    path = f"{fresh_work_dir(df.sparkSession, 'rank')}/rows"
-    numbered.write.parquet(path)
-    numbered = df.sparkSession.read.schema(numbered.schema).parquet(path)
+    numbered = written(numbered, "rank")
     counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # One row per partition, so the offsets table is bounded by the partition count.

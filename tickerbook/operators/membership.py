@@ -231,3 +231,13 @@ def constituent_log_conflicts(companies: DataFrame, changes: DataFrame) -> DataF
     return joined.select("ticker", issue.alias("issue"), F.col("_last.date").alias("last_event_date")).where(
         F.col("issue").isNotNull()
     )
+
+
+def member_price_history(timeline: DataFrame, prices: DataFrame) -> DataFrame:
+    """The bar of every member session, with NULL values where none is stored.
+
+    ``prices`` holds one cleaned bar per ticker and date, spelled like the timeline.
+    """
+    return timeline.select("date", "ticker").join(prices, ["date", "ticker"], "left").select(
+        "date", "ticker", "open", "high", "low", "close", "volume"
+    )

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerbook.operators import audit, cleaning
+from tickerbook.session import fresh_work_dir
+from tickerbook.sources.store import write_table
 from tickerbook.sources.tables import Tables
 from tickerbook.sources.tables import scan_table as _scan
 
@@ -45,13 +47,18 @@ def flag_raw_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.flag_raw_changes(changes, audit.anomalous_tickers(audit.validate_alternation(audit.change_events(changes))))
 
 
-def audit_changes(spark: SparkSession, tables_dir: str, as_of: str = "2027-01-01") -> DataFrame:
+def audit_changes(spark: SparkSession, tables_dir: str, as_of: str = "2027-01-01", out_dir: str | None = None) -> DataFrame:
     """The change-log audit: every event of each ticker that fails to alternate.
 
-    The totals, raw-row flags and recent view of the same audit come from
-    :func:`tickerbook.operators.audit.audit_change_log`.
+    Writes the whole audit under ``out_dir`` (a fresh folder by default):
+    ``history``, which is returned, ``totals`` per verdict, the raw rows with
+    their ``flags``, and the ``recent`` part of the history.
     """
-    return audit.audit_change_log(Tables(spark, tables_dir).index_changes, as_of)["history"]
+    out = out_dir or fresh_work_dir(spark, "change-audit")
+    results = audit.audit_change_log(Tables(spark, tables_dir).index_changes, as_of)
+    for name in ("history", "totals", "flags", "recent"):
+        write_table(results[name], f"{out}/{name}")
+    return spark.read.schema(results["history"].schema).parquet(f"{out}/history")
 
 
 def overall_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,9 +86,16 @@ def clean_companies(spark: SparkSession, tables_dir: str, ticker_style: str = "c
     return cleaning.clean_companies(Tables(spark, tables_dir).index_companies, ticker_style)
 
 
-def clean_changes(spark: SparkSession, tables_dir: str, ticker_style: str = "as_is") -> DataFrame:
-    """The stored change log, cleaned (unreadable dates reported by :func:`parse_change_dates`)."""
-    return cleaning.clean_changes(Tables(spark, tables_dir).index_changes, ticker_style)
+def clean_changes(
+    spark: SparkSession, tables_dir: str, ticker_style: str = "as_is", rejected_path: str | None = None
+) -> DataFrame:
+    """The stored change log, cleaned; rows whose date cannot be read are written to ``rejected_path``.
+
+    By default that is a fresh folder under the shared work folder.
+    """
+    changes = Tables(spark, tables_dir).index_changes
+    write_table(cleaning.unreadable_changes(changes), rejected_path or f"{fresh_work_dir(spark, 'rejected')}/changes")
+    return cleaning.clean_changes(changes, ticker_style)
 
 
 def clean_prices(spark: SparkSession, tables_dir: str, ticker_style: str = "as_is") -> DataFrame:
@@ -94,9 +108,19 @@ def parse_change_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.parse_change_dates(Tables(spark, tables_dir).index_changes)
 
 
-def quarantine_invalid_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored price rows that break the store's rules, with the first rule broken."""
-    return cleaning.quarantine_invalid_prices(Tables(spark, tables_dir).price_history)
+def quarantine_invalid_prices(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stored price rows that break the store's rules, with the first rule broken.
+
+    They are written to ``quarantined`` under ``out_dir`` (a fresh folder by
+    default), and the rows that pass to ``passed``, ready to load.
+    """
+    out = out_dir or fresh_work_dir(spark, "quarantine")
+    prices = Tables(spark, tables_dir).price_history
+    invalid = cleaning.quarantine_invalid_prices(prices)
+    write_table(invalid, f"{out}/quarantined")
+    invalid = spark.read.schema(invalid.schema).parquet(f"{out}/quarantined")
+    write_table(prices.join(invalid, "id", "left_anti"), f"{out}/passed")
+    return invalid
 
 
 def vendor_tickers(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,8 +20,8 @@ from tickerbook.operators import vendor
 from tickerbook.operators.cleaning import clean_prices
 from tickerbook.plans.context import DEFAULT_AS_OF, DEFAULT_MONTHS, IndexWindow
 from tickerbook.plans.vendor import deliveries
-from tickerbook.session import fresh_work_dir
-from tickerbook.sources.store import PriceStore
+from tickerbook.session import fresh_work_dir, written
+from tickerbook.sources.store import PriceStore, write_table
 from tickerbook.sources.tables import Tables
 
 DEFAULT_RUN_DATE = "2027-01-04"
@@ -89,22 +89,19 @@ def _open_store(spark: SparkSession, tables: Tables, store_path: str | None, nam
     return store.seed(tables.price_history)
 
 
-def served_for_pass(w: IndexWindow, latest: DataFrame, missing: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """(ranges, bars) of one pass over the window's price table, not yet stored.
+def ranges_for_pass(missing: DataFrame, empty_store: bool) -> DataFrame:
+    """The ranges that one pass asks for, given the member sessions without a price.
 
     With no stored price at all, each member's range runs from its first to
     its last member session, as in the flagship report.
     """
-    missing = w.missing if missing is None else missing
-    if w.prices.isEmpty():
-        ranges = missing.groupBy("ticker").agg(
-            F.min("date").alias("first_missing_date"),
-            F.max("date").alias("last_missing_date"),
-            F.count(F.lit(1)).alias("missing_count"),
-        )
-    else:
-        ranges = gaps.gap_ranges(gaps.gap_islands(missing), 2)
-    return ranges, bf.served_bars(missing, ranges, latest)
+    if not empty_store:
+        return gaps.gap_ranges(gaps.gap_islands(missing), 2)
+    return missing.groupBy("ticker").agg(
+        F.min("date").alias("first_missing_date"),
+        F.max("date").alias("last_missing_date"),
+        F.count(F.lit(1)).alias("missing_count"),
+    )
 
 
 def run_backfill_pass(
@@ -125,27 +122,29 @@ def run_backfill_pass(
     """
     w = w.with_prices(store.read())
     missing = store.stage(w.missing, "missing")
-    ranges, _ = served_for_pass(w, latest, missing)
-    ranges = store.stage(ranges, "ranges")
-    bars = store.stage(bf.stamp_rows(bf.served_bars(missing, ranges, latest), load_ts), "bars")
+    ranges = store.stage(ranges_for_pass(missing, w.prices.isEmpty()), "ranges")
+    bars = store.stage(bf.stamp_rows(bf.served_bars(ranges, latest), load_ts), "bars")
     days = ranges.select(
         "ticker",
         "first_missing_date",
         "last_missing_date",
-        "missing_count",
         F.explode(F.sequence("first_missing_date", "last_missing_date")).alias("date"),
     )
-    written = bars.select("ticker", "date", F.lit(1).alias("_w"))
-    counts = days.join(written, ["ticker", "date"], "left").groupBy(
-        "ticker", "first_missing_date", "last_missing_date", "missing_count"
-    ).agg(F.count("_w").alias("rows_written"))
+    stored = bars.select("ticker", "date", F.lit(1).alias("_w"))
+    lacking = missing.select("ticker", "date", F.lit(1).alias("_m"))
+    counts = (
+        days.join(stored, ["ticker", "date"], "left")
+        .join(lacking, ["ticker", "date"], "left")
+        .groupBy("ticker", "first_missing_date", "last_missing_date")
+        .agg(F.count("_w").alias("rows_written"), F.count_if(F.expr("_m = 1 AND _w IS NULL")).alias("still_missing"))
+    )
     report = store.stage(
         counts.select(
             "ticker",
             iso_date("first_missing_date").alias("first_missing_date"),
             iso_date("last_missing_date").alias("last_missing_date"),
             "rows_written",
-            (F.col("missing_count") - F.col("rows_written")).alias("still_missing"),
+            "still_missing",
         ),
         "report",
     )
@@ -206,6 +205,39 @@ def backfill_until_complete(
     return store.stage(final, "remaining").withColumn("passes", F.lit(passes).cast("int"))
 
 
+def backfill_budget(
+    spark: SparkSession,
+    tables_dir: str,
+    run_date: str = DEFAULT_RUN_DATE,
+    as_of: str = DEFAULT_AS_OF,
+    months: int = DEFAULT_MONTHS,
+) -> DataFrame:
+    """What a full backfill would ask of the vendor: passes, requests and ticker-days.
+
+    Plays the passes through on the missing sessions alone, so no price is
+    copied or stored.
+    """
+    w = IndexWindow(spark, tables_dir, as_of, months)
+    latest = written(vendor.latest_vendor_bars(deliveries(w.tables)), "latest")
+    missing, empty_store = written(w.missing, "missing"), w.prices.isEmpty()
+    passes = requests = ticker_days = 0
+    while True:
+        ranges = written(ranges_for_pass(missing, empty_store), "ranges")
+        asked = bf.timed_requests(bf.fetch_sub_batches(gaps.format_ranges(ranges)), w.calendar)
+        n, days = asked.agg(F.count(F.lit(1)), F.sum(F.col("n_tickers") * F.col("sessions"))).first()
+        passes, requests, ticker_days = passes + 1, requests + n, ticker_days + (days or 0)
+        served = written(bf.served_bars(ranges, latest).select("ticker", "date"), "served")
+        if served.isEmpty():
+            break
+        missing, empty_store = written(missing.join(served, ["ticker", "date"], "left_anti"), "missing"), False
+    return spark.range(1).select(
+        F.lit(dt.date.fromisoformat(run_date)).alias("run_date"),
+        F.lit(passes).cast("int").alias("passes"),
+        F.lit(requests).cast("long").alias("requests"),
+        F.lit(ticker_days).cast("long").alias("ticker_days"),
+    )
+
+
 def stamp_rows(
     spark: SparkSession,
     tables_dir: str,
@@ -215,7 +247,8 @@ def stamp_rows(
 ) -> DataFrame:
     """The bars a backfill pass would store, with surrogate ids and the load timestamp."""
     w = IndexWindow(spark, tables_dir, as_of, months)
-    _, served = served_for_pass(w, vendor.latest_vendor_bars(deliveries(w.tables)))
+    ranges = ranges_for_pass(w.missing, w.prices.isEmpty())
+    served = bf.served_bars(ranges, vendor.latest_vendor_bars(deliveries(w.tables)))
     return bf.stamp_rows(served, load_ts).select("ticker", "date", "id", "created_at")
 
 
@@ -225,10 +258,14 @@ def append_unique(
     load_ts: str = DEFAULT_LOAD_TS,
     store_path: str | None = None,
 ) -> DataFrame:
-    """Append the current vendor bars whose keys are not stored yet; return what was appended."""
+    """Append the current vendor bars whose keys are not stored yet; return what was appended.
+
+    Bars with a ticker too long for the table are written beside it, to ``<table>_invalid``.
+    """
     t = Tables(spark, tables_dir)
     store = _open_store(spark, t, store_path, "append")
-    appended, _invalid = bf.append_unique(vendor.latest_vendor_bars(deliveries(t)), store, load_ts)
+    appended, invalid = bf.append_unique(vendor.latest_vendor_bars(deliveries(t)), store, load_ts)
+    write_table(invalid, f"{store.path}_invalid")
     return appended
 
 

@@ -38,7 +38,7 @@ class IndexWindow:
         start: str | dt.date | None = None,
     ):
         self.spark = spark
-        self.tables = tables if isinstance(tables, Tables) else Tables(spark, tables)
+        self.tables = Tables(spark, tables) if isinstance(tables, str) else tables
         self.as_of = to_date(as_of)
         self.months = months
         self.start, self.end = window_bounds(self.as_of, months)

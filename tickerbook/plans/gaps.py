@@ -7,9 +7,11 @@ lookback window is 60 months before 2027-01-01 unless given.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerbook.operators import calendar as cal
 from tickerbook.operators import gaps, membership
+from tickerbook.operators.cleaning import clean_prices
 from tickerbook.plans.context import DEFAULT_AS_OF, DEFAULT_MONTHS, IndexWindow
 
 
@@ -119,6 +121,13 @@ def membership_timeline(spark: SparkSession, tables_dir: str, as_of: str = DEFAU
     return _window(spark, tables_dir, as_of, months).timeline.select("date", "ticker")
 
 
+def member_price_history(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, months: int = DEFAULT_MONTHS) -> DataFrame:
+    """For backtests: on every session the bars of exactly the tickers then in the index, gaps left visible."""
+    w = _window(spark, tables_dir, as_of, months)
+    in_window = w.prices.where(F.col("date").between(F.lit(w.start), F.lit(w.end)))
+    return membership.member_price_history(w.timeline, clean_prices(in_window, "dash"))
+
+
 def membership_spells(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, months: int = DEFAULT_MONTHS) -> DataFrame:
     """One row per unbroken stretch of index membership."""
     return membership.membership_spells(_window(spark, tables_dir, as_of, months).timeline)

@@ -120,6 +120,15 @@ EXCHANGE_HOLIDAYS = T.StructType(
     ]
 )
 
+PAGE_REVISIONS = T.StructType(
+    [
+        T.StructField("revision_id", T.LongType()),
+        T.StructField("url", T.StringType()),
+        T.StructField("saved_at", T.TimestampType()),
+        T.StructField("html", T.StringType()),
+    ]
+)
+
 TABLE_SCHEMAS = {
     "index_companies": INDEX_COMPANIES,
     "index_changes": INDEX_CHANGES,
@@ -130,6 +139,8 @@ TABLE_SCHEMAS = {
     "page_snapshots": PAGE_SNAPSHOTS,
     "refresh_state": REFRESH_STATE,
     "exchange_holidays": EXCHANGE_HOLIDAYS,
+    "page_revisions": PAGE_REVISIONS,
+    "legacy_prices": PRICE_HISTORY,
 }
 
 CLEAN_COMPANIES = T.StructType(
