@@ -14,7 +14,7 @@ from tickerbook.operators import backfill as bf
 from tickerbook.operators import vendor
 from tickerbook.plans import backfill as jobs
 from tickerbook.plans.context import IndexWindow
-from tickerbook.schemas import VENDOR_BARS
+from tickerbook.schemas import PRICE_HISTORY, VENDOR_BARS
 from tickerbook.sources.store import PriceStore
 from tests.conftest import d, write_tables
 
@@ -94,7 +94,7 @@ def _window(spark, folder, prices=None):
 def test_backfill_pass_is_idempotent_and_replaces_rows_without_open(spark, tmp_path):
     folder = _small_index(spark, str(tmp_path / "tables"))
     w = _window(spark, folder)
-    store = PriceStore(spark, str(tmp_path / "store" / "prices")).seed(w.tables.price_history)
+    store = PriceStore(spark, str(tmp_path / "store" / "prices")).replace_years(w.tables.price_history)
     latest = vendor.latest_vendor_bars(vendor.union_batches(w.tables.vendor_bars, w.tables.vendor_panels))
     log_path = str(tmp_path / "unavailable")
     report, written = jobs.run_backfill_pass(w, store, latest, "2024-01-13", "2024-01-13 00:00:00", log_path)
@@ -158,15 +158,61 @@ def test_stamped_ids_are_stable_and_negative(spark):
     assert all(r["id"] < 0 for r in a) and len({r["id"] for r in a}) == 2
 
 
-def test_ensure_tables_creates_once_and_loads_prices(spark, tmp_path):
+def test_ensure_tables_fills_only_the_tables_it_makes(spark, tmp_path):
     from tickerbook.plans import store as store_jobs
 
     folder = _small_index(spark, str(tmp_path / "tables"))
     root = str(tmp_path / "stored")
+    PriceStore(spark, f"{root}/prices").ensure()  # emptied on purpose
     first = {r["table"]: r["rows"] for r in store_jobs.ensure_tables(spark, folder, root).collect()}
-    assert first == {"companies": 0, "changes": 0, "prices": 5}
+    assert first == {"companies": 1, "changes": 0, "prices": 0}
     again = {r["table"]: r["rows"] for r in store_jobs.ensure_tables(spark, folder, root).collect()}
     assert again == first
+    bare = store_jobs.ensure_tables(spark, folder, str(tmp_path / "bare"), fill=False)
+    assert {r["rows"] for r in bare.collect()} == {0}
+
+
+def _bars(spark, *keys):
+    rows = [(i, ticker, d(day) if day else None, 1.0, 1.0, 1.0, 1.0, 1, None) for i, (ticker, day) in enumerate(keys)]
+    return spark.createDataFrame(rows, PRICE_HISTORY)
+
+
+def _keys(bars):
+    return sorted((r["ticker"], str(r["date"])) for r in bars.select("ticker", "date").collect())
+
+
+def test_a_stopped_write_leaves_the_stored_bars(spark, tmp_path):
+    store = PriceStore(spark, str(tmp_path / "prices")).replace_years(_bars(spark, ("A", "2023-01-03"), ("B", None)))
+    # Made up for the test: what is left of a write that stopped before Spark marked it complete.
+    _bars(spark, ("C", "2023-01-03")).write.parquet(f"{store.path}/version=2/year=2023")
+    assert _keys(store.read()) == [("A", "2023-01-03"), ("B", "None")]
+    store.append(_bars(spark, ("D", "2023-01-04")))
+    assert _keys(store.read()) == [("A", "2023-01-03"), ("B", "None"), ("D", "2023-01-04")]
+
+
+def test_new_bars_touch_only_their_years(spark, tmp_path):
+    landed = _bars(spark, ("A", "2022-01-03"), ("A", "2023-01-03"), ("A", "2024-01-03"), ("B", None))
+    for store in (
+        PriceStore(spark, str(tmp_path / "own")).replace_years(landed),
+        PriceStore(spark, str(tmp_path / "over"), landed),
+    ):
+        before = store.year_folders()
+        bf.merge_into_store(store, _bars(spark, ("B", "2023-01-03")))
+        after = store.year_folders()
+        assert {year for year in after if after[year] != before.get(year)} == {2023}
+        assert _keys(store.read()) == sorted([*_keys(landed), ("B", "2023-01-03")])
+        assert _keys(store.read([2023])) == [("A", "2023-01-03"), ("B", "2023-01-03")]
+        assert all("year=2023" in f for f in store.read([2023]).inputFiles())
+
+
+def test_a_second_upsert_writes_nothing(spark, tmp_path):
+    folder = _small_index(spark, str(tmp_path / "tables"))
+    store = PriceStore(spark, str(tmp_path / "store"))
+    merged = jobs.upsert_prices(spark, folder, store_path=store.path)
+    assert _keys(store.read()) == _keys(merged)
+    before = store.year_folders()
+    jobs.upsert_prices(spark, folder, store_path=store.path)
+    assert store.year_folders() == before
 
 
 def test_gap_length_quantiles_are_within_one_percent_of_exact(spark):
@@ -188,7 +234,7 @@ def test_gap_length_quantiles_are_within_one_percent_of_exact(spark):
 def test_unserved_ranges_go_to_the_daily_log(spark, tmp_path):
     folder = _small_index(spark, str(tmp_path / "tables"), with_vendor=False)
     w = _window(spark, folder)
-    store = PriceStore(spark, str(tmp_path / "store" / "prices")).seed(w.tables.price_history)
+    store = PriceStore(spark, str(tmp_path / "store" / "prices")).replace_years(w.tables.price_history)
     latest = vendor.latest_vendor_bars(vendor.union_batches(w.tables.vendor_bars, w.tables.vendor_panels))
     log_path = str(tmp_path / "unavailable")
     _, written = jobs.run_backfill_pass(w, store, latest, "2024-01-13", "2024-01-13 00:00:00", log_path)

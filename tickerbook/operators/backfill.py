@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tickerbook.functions.text import ticker_key
 from tickerbook.operators.common import expand_dates, global_rank, usable
 from tickerbook.session import written
-from tickerbook.sources.store import PriceStore
+from tickerbook.sources.store import PriceStore, years_of
 
 # The vendor accepts at most this many tickers per request.
 MAX_TICKERS_PER_REQUEST = 50
@@ -191,7 +191,7 @@ def append_unique(candidates: DataFrame, store: PriceStore, load_ts: str | dt.da
     """
     valid, invalid = split_invalid(bars_to_store(candidates))
     new = valid.join(stored_keys(store.read()), ["ticker", "date"], "left_anti")
-    staged = store.stage(stamp_rows(new, load_ts), "append")
+    staged = written(stamp_rows(new, load_ts), "append")
     store.append(staged)
     return staged.select("ticker", "date", "open", "high", "low", "close", "volume"), invalid
 
@@ -214,25 +214,18 @@ def served_bars(ranges: DataFrame, latest: DataFrame) -> DataFrame:
 def merge_into_store(store: PriceStore, new_bars: DataFrame) -> None:
     """Store new bars: replace stored rows of their keys that lack an open, never duplicate a key.
 
-    Only the years holding new bars are rewritten. The new content of those
-    years is staged first and then swapped in with a dynamic partition
-    overwrite; a stop before the swap leaves the table as it was.
+    Only the years holding new bars are read and rewritten. A stop before the
+    end leaves the table as it was.
     """
-    years = new_bars.select(F.year("date").alias("_year")).distinct()
-    current = store.read().withColumn("_year", F.year("date")).join(F.broadcast(years), "_year", "left_semi")
-    keyed = current.withColumn("_key", ticker_key("ticker"))
+    keyed = store.read(years_of(new_bars)).withColumn("_key", ticker_key("ticker"))
     replaced = keyed.join(
         new_bars.select(F.col("ticker").alias("_key"), "date").withColumn("_new", F.lit(True)),
         ["_key", "date"],
         "left",
     )
-    kept = replaced.where(F.col("_new").isNull() | usable("open")).drop("_key", "_new", "_year")
-    fresh = new_bars.join(
-        kept.select(ticker_key("ticker").alias("ticker"), "date"), ["ticker", "date"], "left_anti"
-    )
-    content = kept.select(*store.read().columns).unionByName(fresh.select(*store.read().columns))
-    staged = store.stage(content, "years")
-    store.replace_years(staged)
+    kept = replaced.where(F.col("_new").isNull() | usable("open")).drop("_new")
+    fresh = new_bars.join(kept.select(F.col("_key").alias("ticker"), "date"), ["ticker", "date"], "left_anti")
+    store.replace_years(kept.drop("_key").unionByName(fresh))
 
 
 def upsert_prices(stored: DataFrame, latest: DataFrame, load_ts: str | dt.datetime | None = None) -> DataFrame:

@@ -26,14 +26,12 @@ def usable_price_keys(
     end: str | dt.date | None = None,
     members: DataFrame | None = None,
 ) -> DataFrame:
-    """Distinct ``(ticker, date)`` keys of stored bars with a usable open.
+    """``(ticker, date)`` keys of stored bars with a usable open; a key stored twice comes twice.
 
     ``start`` and ``end`` (exclusive) bound the dates read from storage. With
-    ``members`` (a ``ticker, date`` table such as the membership timeline) only
-    keys of member sessions are kept; the semi join comes before the dedup, so
-    bars outside membership are dropped where they are read. Adaptive
-    execution broadcasts the member keys when their measured size allows and
-    sort-merges otherwise.
+    ``members`` (a column ``ticker``) only their keys are kept, so that the bars
+    of all other tickers are dropped where they are read. Adaptive execution
+    broadcasts the tickers when their measured size allows.
     """
     df = prices.where(F.col("open").isNotNull() & F.col("date").isNotNull())
     if start is not None:
@@ -42,8 +40,8 @@ def usable_price_keys(
         df = df.where(F.col("date") < F.lit(to_date(end)))
     keys = df.where(usable("open")).select(ticker_key("ticker").alias("ticker"), "date").where(F.col("ticker").isNotNull())
     if members is not None:
-        keys = keys.join(members.select("ticker", "date"), ["ticker", "date"], "left_semi")
-    return keys.distinct()
+        keys = keys.join(members.select("ticker"), "ticker", "left_semi")
+    return keys
 
 
 def missing_prices(timeline: DataFrame, present: DataFrame) -> DataFrame:

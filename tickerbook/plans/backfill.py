@@ -1,9 +1,9 @@
 """Backfill jobs: plan vendor requests, serve them from landed answers, store bars.
 
 The jobs that write work on a price store. Pass ``store_path`` to work on the
-live table; without it a working copy of the folder's ``price_history`` is made
-under the session's shared checkpoint folder, so the landed tables are never
-modified.
+live table; without it the folder's ``price_history`` is read where it lies, and
+only the years that a job changes are written, under the session's shared
+checkpoint folder. The landed tables are never modified.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from tickerbook.operators.cleaning import clean_prices
 from tickerbook.plans.context import DEFAULT_AS_OF, DEFAULT_MONTHS, IndexWindow
 from tickerbook.plans.vendor import deliveries
 from tickerbook.session import fresh_work_dir, written
-from tickerbook.sources.store import PriceStore, write_table
+from tickerbook.sources.store import PRICE_COLUMNS, PriceStore, write_table
 from tickerbook.sources.tables import Tables
 
 DEFAULT_RUN_DATE = "2027-01-04"
@@ -81,12 +81,12 @@ def log_unavailable(
 def _open_store(spark: SparkSession, tables: Tables, store_path: str | None, name: str) -> PriceStore:
     """The price store at ``store_path``, created from the folder's ``price_history`` when absent.
 
-    Without a path, a working copy is made under the shared checkpoint folder.
+    Without a path, changed years go to the shared checkpoint folder and all others are read from ``price_history``.
     """
-    store = PriceStore(spark, store_path or f"{fresh_work_dir(spark, name)}/prices")
-    if store_path and store.exists():
-        return store
-    return store.seed(tables.price_history)
+    if not store_path:
+        return PriceStore(spark, f"{fresh_work_dir(spark, name)}/prices", tables.price_history)
+    store = PriceStore(spark, store_path)
+    return store if store.exists() else store.replace_years(tables.price_history)
 
 
 def ranges_for_pass(missing: DataFrame, empty_store: bool) -> DataFrame:
@@ -114,16 +114,15 @@ def run_backfill_pass(
 ) -> tuple[DataFrame, int]:
     """One idempotent pass over ``store``; returns (report, rows written).
 
-    The missing sessions, the ranges, the new bars, the report and the
-    unavailable log are all staged before the table is touched, because lazy
-    plans would otherwise re-read the changed table; staging also computes each
-    of them once. A pass that stops before the swap leaves the table as it
-    was; running it again completes it, and a further pass writes nothing.
+    The missing sessions, the ranges, the new bars and the report are written
+    to the shared work folder first, which computes each of them once. A pass
+    that stops before its bars are stored leaves the table as it was; running it
+    again completes it, and a further pass writes nothing.
     """
-    w = w.with_prices(store.read())
-    missing = store.stage(w.missing, "missing")
-    ranges = store.stage(ranges_for_pass(missing, w.prices.isEmpty()), "ranges")
-    bars = store.stage(bf.stamp_rows(bf.served_bars(ranges, latest), load_ts), "bars")
+    w = w.with_prices(store.read(range(w.start.year, w.end.year + 1)))
+    missing = written(w.missing, "missing")
+    ranges = written(ranges_for_pass(missing, store.read().isEmpty()), "ranges")
+    bars = written(bf.stamp_rows(bf.served_bars(ranges, latest), load_ts), "bars")
     days = ranges.select(
         "ticker",
         "first_missing_date",
@@ -138,7 +137,7 @@ def run_backfill_pass(
         .groupBy("ticker", "first_missing_date", "last_missing_date")
         .agg(F.count("_w").alias("rows_written"), F.count_if(F.expr("_m = 1 AND _w IS NULL")).alias("still_missing"))
     )
-    report = store.stage(
+    report = written(
         counts.select(
             "ticker",
             iso_date("first_missing_date").alias("first_missing_date"),
@@ -156,7 +155,7 @@ def run_backfill_pass(
         bf.write_unavailable_log(log, log_path)
     n = bars.count()
     if n:
-        bf.merge_into_store(store, bars.select(*store.read().columns))
+        bf.merge_into_store(store, bars.select(*PRICE_COLUMNS))
     return report, n
 
 
@@ -194,7 +193,7 @@ def backfill_until_complete(
     """
     w = IndexWindow(spark, tables_dir, as_of, months)
     store = _open_store(spark, w.tables, store_path, "backfill")
-    latest = store.stage(vendor.latest_vendor_bars(deliveries(w.tables)), "latest")
+    latest = written(vendor.latest_vendor_bars(deliveries(w.tables)), "latest")
     passes = 0
     while True:
         passes += 1
@@ -202,7 +201,7 @@ def backfill_until_complete(
         if n == 0:
             break
     final = w.with_prices(store.read()).missing_price_ranges()
-    return store.stage(final, "remaining").withColumn("passes", F.lit(passes).cast("int"))
+    return written(final, "remaining").withColumn("passes", F.lit(passes).cast("int"))
 
 
 def backfill_budget(
@@ -277,21 +276,22 @@ def upsert_prices(
 ) -> DataFrame:
     """Merge every landed delivery into the stored prices and write the result in place.
 
-    With ``store_path`` the table there is replaced by the merged table (it is
-    created from the folder's ``price_history`` when absent). Without it, the
-    folder's ``price_history`` is read directly and the merged table is
-    written to a new store under the shared checkpoint folder, so the landed
-    table is never copied first.
+    Only years in which a stored row changes are written anew. Stored rows
+    without a date belong to no bar and stay as they are.
     """
     t = Tables(spark, tables_dir)
-    if store_path:
-        store = _open_store(spark, t, store_path, "upsert")
-        current = store.read()
-    else:
-        store = PriceStore(spark, f"{fresh_work_dir(spark, 'upsert')}/prices")
-        current = t.price_history
+    store = _open_store(spark, t, store_path, "upsert")
+    current = store.read()
     stored = clean_prices(current, "dash", keep_ids=True)
-    merged = bf.upsert_prices(stored, vendor.latest_vendor_bars(deliveries(t)), load_ts)
-    staged = store.stage(merged, "merged")
-    store.seed(staged)
-    return staged.select("ticker", "date", "open", "high", "low", "close", "volume", "source")
+    merged = written(bf.upsert_prices(stored, vendor.latest_vendor_bars(deliveries(t)), load_ts), "merged")
+    changed = _year_digests(merged).exceptAll(_year_digests(current))
+    years = [r["year"] for r in changed.collect()]
+    if years:
+        store.replace_years(merged.where(F.year("date").isin(years)))
+    return merged.select("ticker", "date", "open", "high", "low", "close", "volume", "source")
+
+
+def _year_digests(bars: DataFrame) -> DataFrame:
+    """Per calendar year, the number of bars and the sum of their hashes: equal for equal rows in any order."""
+    row = F.xxhash64(*PRICE_COLUMNS).cast("decimal(38,0)")
+    return bars.groupBy(F.year("date").alias("year")).agg(F.count(F.lit(1)).alias("n"), F.sum(row).alias("hashes"))

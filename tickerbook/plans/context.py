@@ -87,8 +87,8 @@ class IndexWindow:
 
     @cached_property
     def member_present(self) -> DataFrame:
-        """Usable stored keys of member sessions only."""
-        return gaps.usable_price_keys(self.prices, self.start, self.end, members=self.timeline)
+        """Usable stored keys of tickers that were ever members in the window."""
+        return gaps.usable_price_keys(self.prices, self.start, self.end, members=self.intervals)
 
     @cached_property
     def missing(self) -> DataFrame:

@@ -13,7 +13,7 @@ from tickerbook.plans.backfill import DEFAULT_LOAD_TS, DEFAULT_RUN_DATE, ranges_
 from tickerbook.plans.context import DEFAULT_AS_OF, DEFAULT_MONTHS, IndexWindow
 from tickerbook.plans.vendor import deliveries
 from tickerbook.schemas import INDEX_CHANGES, INDEX_COMPANIES, REFRESH_STATE
-from tickerbook.session import fresh_work_dir
+from tickerbook.session import fresh_work_dir, written
 from tickerbook.sources.pages import changed_snapshots, snapshot_tables
 from tickerbook.sources.store import PriceStore, exists, write_table
 from tickerbook.sources.tables import Tables, read_table, table_path
@@ -59,10 +59,10 @@ def initial_load(
         exchange_holidays=landed.exchange_holidays,
     )
     store = PriceStore(spark, f"{root}/prices")
-    members = store.stage(IndexWindow(spark, index, as_of, months).timeline.select("ticker", "date"), "members")
+    members = written(IndexWindow(spark, index, as_of, months).timeline.select("ticker", "date"), "members")
     ranges = ranges_for_pass(members, empty_store=True)
     if not store.exists():
-        store.seed(bf.stamp_rows(bf.served_bars(ranges, latest_vendor_bars(deliveries(landed))), load_ts))
+        store.replace_years(bf.stamp_rows(bf.served_bars(ranges, latest_vendor_bars(deliveries(landed))), load_ts))
     bars = store.read().select("ticker", "date")
 
     counts = bars.groupBy("ticker").agg(F.count(F.lit(1)).alias("bars"))

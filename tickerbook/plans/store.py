@@ -22,29 +22,22 @@ def sql_query(spark: SparkSession, tables_dir: str, query_file: str | Path = SQL
     return _sql_query(spark, tables_dir, query_file)
 
 
-def ensure_tables(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Create the constituents, change-log and price tables when absent, then load an empty price table.
+def ensure_tables(spark: SparkSession, tables_dir: str, root: str | None = None, fill: bool = True) -> DataFrame:
+    """Create the constituents, change-log and price tables when absent; one row per table with its row count.
 
-    With no ``root`` the tables are made in a fresh folder under the shared
-    checkpoint folder. A price table that was just created is filled from the
-    folder's ``price_history``. Returns one row per table with its path and
-    row count, read back.
+    With ``fill``, a table made by this run starts with the folder's landed
+    rows; one that existed, even empty, stays as it is. With no ``root`` the
+    tables are made in a fresh folder under the shared checkpoint folder.
     """
-    base = root or fresh_work_dir(spark, "tables")
-    paths = st.ensure_tables(spark, base)
-    prices = st.PriceStore(spark, paths["prices"])
-    if prices.read().isEmpty():
-        prices.seed(Tables(spark, tables_dir).price_history)
+    base = (root or fresh_work_dir(spark, "tables")).rstrip("/")
+    landed = Tables(spark, tables_dir)
+    content = {"companies": landed.index_companies, "changes": landed.index_changes, "prices": landed.price_history}
+    tables = st.ensure_tables(spark, base, content if fill else None)
     counts = [
-        spark.read.schema(schema).parquet(paths[name]).select(F.lit(name).alias("table"), F.lit(paths[name]).alias("path"))
-        for name, schema in (("companies", st.CLEAN_COMPANIES), ("changes", st.CLEAN_CHANGES))
-    ] + [prices.read().select(F.lit("prices").alias("table"), F.lit(paths["prices"]).alias("path"))]
-    union = counts[0].unionByName(counts[1]).unionByName(counts[2])
-    listed = spark.createDataFrame([(k, v) for k, v in paths.items()], "table string, path string")
-    rows = union.groupBy("table", "path").agg(F.count(F.lit(1)).alias("rows"))
-    return listed.join(rows, ["table", "path"], "left").select(
-        "table", "path", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")
-    )
+        rows.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), F.lit(f"{base}/{name}").alias("path"), "rows")
+        for name, rows in tables.items()
+    ]
+    return counts[0].union(counts[1]).union(counts[2])
 
 
 def replace_snapshot(spark: SparkSession, tables_dir: str, target: str | None = None, mode: str = "overwrite") -> DataFrame:

@@ -1,10 +1,13 @@
-"""The stored tables as Parquet folders: create, append, replace, overwrite.
+"""The stored tables as Parquet folders that a stopped job cannot damage.
 
-The price table is partitioned by year, so a backfill that replaces a few bars
-rewrites only the years it touches (dynamic partition overwrite), and date
-filters prune whole folders. New content is always staged in its own folder
-first and then swapped in, so a job's report can be read from the stage after
-the table has changed, and a job that stops half-way can simply run again.
+Every write of a table goes to a new folder, ``version=<n>``, which counts only
+once Spark has marked it as complete. Readers take the newest complete version,
+so a table is never emptied before its successor stands, and a job that stops
+half-way can simply run again. Plans made from an older version stay valid,
+because its files are left in place.
+
+The price table is kept by year: a version holds only the years that changed,
+and each year is read from the newest version that has it.
 
 Parquet offers neither unique keys nor MERGE: key rules are enforced by the
 jobs with anti joins, which is safe with one writer at a time.
@@ -12,18 +15,25 @@ jobs with anti joins, which is safe with one writer at a time.
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import StructType
 
-from tickerbook.schemas import CLEAN_CHANGES, CLEAN_COMPANIES, PRICE_HISTORY
+from tickerbook.schemas import INDEX_CHANGES, INDEX_COMPANIES, PRICE_HISTORY
 
-PRICE_COLUMNS = [f.name for f in PRICE_HISTORY.fields]
+PRICE_COLUMNS = PRICE_HISTORY.names
 WRITE_MODES = ("overwrite", "append", "ignore", "error")
 
 
+def _listed(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern of the table's file system."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return [status.getPath().toString() for status in found or []]
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """True when a table (possibly empty) was completely written to ``path``.
 
@@ -44,92 +54,119 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     writer.parquet(path)
 
 
+def _number(version: str) -> int:
+    return int(version.rsplit("=", 1)[1])
+
+
+def versions(spark: SparkSession, path: str) -> list[str]:
+    """The folders of a table's complete versions, oldest first."""
+    marks = _listed(spark, f"{path.rstrip('/')}/version=*/_SUCCESS")
+    return sorted((mark.rsplit("/", 1)[0] for mark in marks), key=_number)
+
+
+def new_version(spark: SparkSession, path: str) -> str:
+    """The folder for a table's next version; numbers of writes that stopped are not used again."""
+    used = _listed(spark, f"{path.rstrip('/')}/version=*")
+    return f"{path.rstrip('/')}/version={max(map(_number, used), default=0) + 1}"
+
+
+def read_snapshot(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of a dimension table's newest complete version."""
+    return spark.read.schema(schema).parquet(versions(spark, path)[-1])
+
+
 def replace_snapshot(snapshot: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Replace a dimension table's whole content with ``snapshot`` and read it back.
 
     The target afterwards holds exactly the snapshot's rows; an empty snapshot
-    leaves it empty with the same columns. The snapshot is staged first, so a
-    snapshot computed from the target itself is safe.
+    leaves it empty with the same columns. A snapshot computed from the target
+    itself is safe.
     """
     if mode != "overwrite":
         raise ValueError(f"a snapshot replaces the table; mode {mode!r} is not supported")
     spark = snapshot.sparkSession
-    stage = f"{path.rstrip('/')}_stage_{uuid.uuid4().hex[:12]}"
-    write_table(snapshot, stage, "overwrite")
-    staged = spark.read.schema(snapshot.schema).parquet(stage)
-    write_table(staged, path, "overwrite")
-    return spark.read.schema(snapshot.schema).parquet(path)
+    write_table(snapshot, new_version(spark, path), "error")
+    return read_snapshot(spark, path, snapshot.schema)
 
 
-def ensure_tables(spark: SparkSession, root: str) -> dict[str, str]:
-    """Create the constituents, change-log and price tables when absent.
+def ensure_tables(spark: SparkSession, root: str, content: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """Create the constituents, change-log and price tables when absent, and read all three.
 
-    Existing tables are left untouched. Returns the path of each table.
+    A new table starts with the rows that ``content`` has under its name, or
+    empty. Existing tables are left untouched, also empty ones.
     """
-    paths = {
-        "companies": f"{root.rstrip('/')}/companies",
-        "changes": f"{root.rstrip('/')}/changes",
-        "prices": f"{root.rstrip('/')}/prices",
-    }
-    for key, schema in (("companies", CLEAN_COMPANIES), ("changes", CLEAN_CHANGES)):
-        if not exists(spark, paths[key]):
-            write_table(spark.createDataFrame([], schema), paths[key], "ignore")
-    PriceStore(spark, paths["prices"]).ensure()
-    return paths
+    content, tables = content or {}, {}
+    for name, schema in (("companies", INDEX_COMPANIES), ("changes", INDEX_CHANGES)):
+        path = f"{root.rstrip('/')}/{name}"
+        if not versions(spark, path):
+            replace_snapshot(content.get(name, spark.createDataFrame([], schema)).select(*schema.names), path)
+        tables[name] = read_snapshot(spark, path, schema)
+    prices = PriceStore(spark, f"{root.rstrip('/')}/prices")
+    if not prices.exists():
+        prices.replace_years(content.get("prices", spark.createDataFrame([], PRICE_HISTORY)))
+    return tables | {"prices": prices.read()}
 
 
 class PriceStore:
-    """The stored daily bars, partitioned by year.
+    """The stored daily bars, by year.
 
     Rows keep the declared price-table columns; tickers are stored as given,
-    so keys are compared after stripping and dash spelling.
+    so keys are compared after stripping and dash spelling. With ``landed``,
+    years that were never written are read from that table, which is itself
+    left as it is.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, landed: DataFrame | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.landed = landed
 
     def exists(self) -> bool:
-        return exists(self.spark, self.path)
+        return bool(versions(self.spark, self.path))
 
     def ensure(self) -> "PriceStore":
-        """Create an empty table with the declared schema when absent."""
-        if not self.exists():
-            empty = self.spark.createDataFrame([], PRICE_HISTORY).withColumn("year", F.lit(None).cast("int"))
-            empty.write.mode("ignore").partitionBy("year").parquet(self.path)
-        return self
-
-    def read(self) -> DataFrame:
-        schema = T.StructType([*PRICE_HISTORY.fields, T.StructField("year", T.IntegerType())])
-        return self.spark.read.schema(schema).parquet(self.path).select(*PRICE_COLUMNS)
-
-    def seed(self, prices: DataFrame) -> "PriceStore":
-        """Create the table from ``prices`` (for example a copy of the live table)."""
-        self._write(prices, "overwrite")
-        return self
+        """Create an empty table when absent."""
+        return self if self.exists() else self.replace_years(self.spark.createDataFrame([], PRICE_HISTORY))
+
+    def year_folders(self) -> dict[int | None, str]:
+        """The folder that holds each written year; None stands for rows without a date."""
+        complete, newest = versions(self.spark, self.path), {}
+        for folder in sorted(_listed(self.spark, f"{self.path}/version=*/year=*"), key=lambda f: _number(f.rsplit("/", 1)[0])):
+            version, year = folder.rsplit("/year=", 1)
+            if version in complete:
+                newest[int(year) if year.isdigit() else None] = folder
+        return newest
+
+    def read(self, years: Iterable[int] | None = None) -> DataFrame:
+        """The stored bars, or only those of some years, whose folders alone are then read."""
+        folders = self.year_folders()
+        wanted = None if years is None else set(years)
+        chosen = [folder for year, folder in folders.items() if wanted is None or year in wanted]
+        rows = self.spark.createDataFrame([], PRICE_HISTORY)
+        if chosen:
+            rows = self.spark.read.schema(PRICE_HISTORY).option("basePath", self.path).parquet(*chosen).select(*PRICE_COLUMNS)
+        if self.landed is None:
+            return rows
+        # Years are few, and -1 stands for a row without a date.
+        year = F.coalesce(F.year("date"), F.lit(-1))
+        rest = self.landed.where(~year.isin([-1 if y is None else y for y in folders]))
+        return rows.union((rest if wanted is None else rest.where(year.isin(list(wanted)))).select(*PRICE_COLUMNS))
 
     def append(self, rows: DataFrame) -> None:
-        """Append rows; the caller has already removed keys that are stored."""
-        self._write(rows, "append")
+        """Add rows; the caller has already removed keys that are stored."""
+        self.replace_years(self.read(years_of(rows)).unionByName(rows.select(*PRICE_COLUMNS)))
 
-    def replace_years(self, content: DataFrame) -> None:
-        """Swap in the complete new content of the years present in ``content``.
+    def replace_years(self, content: DataFrame) -> "PriceStore":
+        """Put ``content`` in place of all stored rows of the years that it has; other years stay as they are.
 
-        Years absent from ``content`` are left as they are.
+        Files cover narrow ranges of tickers within a year, so that readers can skip most of them.
         """
-        self._write(content, "overwrite", dynamic=True)
-
-    def stage(self, rows: DataFrame, name: str) -> DataFrame:
-        """Write rows to a fresh folder beside the table and return them read back."""
-        path = f"{self.path}_{name}_{uuid.uuid4().hex[:12]}"
-        rows.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
-
-    def _write(self, rows: DataFrame, mode: str, dynamic: bool = False) -> None:
-        out = rows.select(*PRICE_COLUMNS).withColumn("year", F.year("date"))
-        # No shuffle: each task writes its own rows, sorted so every file covers
-        # a narrow ticker range of one year (data skipping on ticker and date).
-        writer = out.sortWithinPartitions("year", "ticker", "date").write.mode(mode)
-        if dynamic:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("year").parquet(self.path)
+        out = content.select(*PRICE_COLUMNS, F.year("date").alias("year"))
+        out = out.repartitionByRange("year", "ticker", "date").sortWithinPartitions("year", "ticker", "date")
+        write_table(out, new_version(self.spark, self.path), "error", ("year",))
+        return self
+
+
+def years_of(bars: DataFrame) -> list[int]:
+    """The calendar years in which there are bars."""
+    return [r[0] for r in bars.select(F.year("date")).distinct().collect()]
