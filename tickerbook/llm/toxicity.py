@@ -116,15 +116,50 @@ def _association(
     return known, np.sqrt(np.maximum(ratio, 0)) * np.sign(with_it[1] - expected[1])
 
 
-def train(texts: pa.Array, toxic: np.ndarray, epochs: int = 4, batch: int = 64, seed: int = 7) -> Network:
+def train(texts: pa.Array, toxic: np.ndarray, seed: int = 7) -> Network:
     """Fit the network to hashed texts and their labels.
 
+    A first network learns from three quarters of the texts, and its answers to
+    the others set the cuts. The one returned has learned from all texts, since
+    rare words may occur in a few of them only.
+    """
+    hashes, starts, ends = _flat(texts)
+    checks = np.random.default_rng(seed).permutation(len(toxic)) % 4 == 0
+    held = np.flatnonzero(checks)
+    cuts = None
+    if len(set(toxic[~checks].tolist())) == 2:
+        net = _fit(hashes, starts, ends, toxic, np.flatnonzero(~checks), seed)
+        answers = pooled(net.tables(), net.buckets(hashes), starts[held], ends[held]) @ net.weights + net.bias
+        languages = spoken(hashes, starts[held], ends[held])
+        overall = _cut(answers, toxic[held])
+        cuts = [overall] * (len(LANGUAGES) + 1)
+        for i in range(len(cuts)):
+            own = languages == i
+            if min(toxic[held][own].sum(), (1 - toxic[held][own]).sum()) >= OWN_EXAMPLES:
+                cuts[i] = _cut(answers[own], toxic[held][own])
+        del net
+    final = _fit(hashes, starts, ends, toxic, np.arange(len(toxic)), seed)
+    final.cuts = cuts or final.cuts
+    return final
+
+
+def _fit(
+    hashes: np.ndarray,
+    starts: np.ndarray,
+    ends: np.ndarray,
+    toxic: np.ndarray,
+    learned: np.ndarray,
+    seed: int,
+    epochs: int = 4,
+    batch: int = 64,
+) -> Network:
+    """Learn from the texts with the positions ``learned``.
+
     One embedding dimension starts as the word's own association with the label
     and one filter of each width reads it, so few examples suffice to find rare
-    words; the rest starts at random. A quarter of the texts only sets the cuts.
+    words; the rest starts at random.
     """
     random = np.random.default_rng(seed)
-    hashes, starts, ends = _flat(texts)
     embeddings = random.normal(0, 0.05, (BUCKETS + 1, SIZE)).astype(np.float32)
     embeddings[:, 0], embeddings[-1] = 0, 0
     owners = np.full(BUCKETS, EMPTY, np.int32)
@@ -134,8 +169,6 @@ def train(texts: pa.Array, toxic: np.ndarray, epochs: int = 4, batch: int = 64,
         net.weights[:], net.bias = 0, (4.0 if len(toxic) and toxic[0] else -4.0)
         return net
 
-    checks = random.permutation(len(toxic)) % 4 == 0
-    learned = np.flatnonzero(~checks)
     known, surely = _association(hashes, starts[learned], ends[learned], toxic[learned])
     order = np.argsort(np.abs(surely), kind="stable")  # of equal buckets the last, most telling word stays
     owners[known[order] & (BUCKETS - 1)] = known[order]
@@ -174,15 +207,6 @@ def train(texts: pa.Array, toxic: np.ndarray, epochs: int = 4, batch: int = 64,
                 net.filters[w] -= rate * np.einsum("tf,tfd->df", part, inputs)
                 np.add.at(net.embeddings, windows[k].ravel(), -rate * to_words)
             net.embeddings[-1] = 0
-
-    held = np.flatnonzero(checks)
-    answers = pooled(net.tables(), words, starts[held], ends[held]) @ net.weights + net.bias
-    languages = spoken(hashes, starts[held], ends[held])
-    overall = _cut(answers, toxic[held])
-    for i in range(len(net.cuts)):
-        own = languages == i
-        enough = min(toxic[held][own].sum(), (1 - toxic[held][own]).sum()) >= OWN_EXAMPLES
-        net.cuts[i] = _cut(answers[own], toxic[held][own]) if enough else overall
     return net
 
 
