@@ -132,3 +132,12 @@ def test_random_hypervectors_do_not_depend_on_the_batch():
     texts = ["the house", "ein Haus", None]
     together = language.bundles(texts)
     assert np.allclose(together, np.concatenate([language.bundles([t]) for t in texts]), atol=1e-6)
+
+
+def test_copies_neither_hide_nor_outweigh_a_language(spark):
+    few = [(f"das kleine Haus Nummer {n} steht dort", "de") for n in ("eins", "zwei", "drei")]
+    many = [(f"the house with number {i} and {i * i} is there", "en") for i in range(300)]
+    once = language.learn(spark.createDataFrame(few + many, "text string, lang string"), texts=30)
+    copied = language.learn(spark.createDataFrame(few * 400 + many + many[:1] * 500, "text string, lang string"), texts=30)
+    assert list(once) == list(copied) == ["de", "en"]
+    assert all(np.allclose(once[name], copied[name], atol=1e-5) for name in once)

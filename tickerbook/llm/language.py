@@ -86,18 +86,20 @@ def bundles(texts: list[str | None], dimensions: int = DIMENSIONS) -> np.ndarray
 
 
 def learn(docs: DataFrame, text: str = "text", lang: str = "lang", texts: int = LEARNED_TEXTS) -> dict[str, np.ndarray]:
-    """Prototypes by language from about ``texts`` documents of each, or all where there are fewer.
+    """Prototypes by language from about ``texts`` different texts of each, or all where there are fewer.
 
-    Documents are chosen by a hash of their text, so equal inputs give equal
-    prototypes however they are partitioned. Rows with a null in either column
-    teach nothing.
+    Texts are chosen by their hash, so equal inputs give equal prototypes
+    however they are partitioned. A text counts once per language, however many
+    copies it has. Rows with a null in either column teach nothing.
     """
     docs = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
-    share = {r["lang"]: texts / r["count"] for r in docs.groupBy("lang").count().collect()}
+    different = docs.groupBy("lang").agg(F.countDistinct(F.xxhash64("text")).alias("n"))
+    share = {r["lang"]: texts / r["n"] for r in different.collect()}
     if not share:
         return {}
     shares = F.create_map(*[F.lit(x) for item in share.items() for x in item])
     chosen = docs.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.element_at(shares, F.col("lang")) * (1 << 20))
+    chosen = chosen.distinct()
 
     def run(batches):
         sums: dict[str, np.ndarray] = {}
