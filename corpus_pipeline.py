@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes (spark, docs, tables_dir) and works on all documents that its
-predecessor kept: toxic ones go, then those in no known language, then all but
-one of each group of near copies; secrets are masked; the rest is tokenized and
+predecessor kept: toxic ones go, then those without a letter, then all but one
+of each group of near copies; secrets are masked; the rest is tokenized and
 packed. ``run`` writes every stage to the shared work folder and reads it back,
 so that a lost executor never repeats an earlier stage.
 """
@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 from tickerbook.llm import language, packing, secrets, simhash, toxicity
 from tickerbook.llm.graph import stored
 
-#: Texts whose best cosine with a language's profile is below this are in none of them.
-LEAST_LANGUAGE_SCORE = 0.1
-
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the documents that the classifier, trained on the labels, does not call toxic."""
@@ -27,9 +24,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the documents in one of the corpus's languages, and write the language found into them."""
+    """Keep the documents that have a letter, and write the closest of the corpus's languages into them.
+
+    Short texts score low in their own language too, so no score is too low to stay.
+    """
     found = language.identify(docs, language.learn(docs.where(~language.held_out())))
-    found = found.where((F.col("lang_pred") != "und") & (F.col("score") >= LEAST_LANGUAGE_SCORE))
+    found = found.where("lang_pred != 'und'")
     return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 
