@@ -34,10 +34,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = simhash.near_duplicates(docs)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """Keep the document with the smallest id of each group of near copies.
+
+    Every row gets a key of its own, so exactly one stays where ids are null or repeated; null ids come last.
+    """
+    key = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("row"))
+    rows = stored(docs.withColumn("_key", key), "rows")
+    groups = simhash.near_duplicates(rows, key="_key")
+    first = groups.where("_key = component_id").select("_key.row")
+    return rows.join(first, rows["_key.row"] == first["row"], "left_semi").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -12,3 +12,15 @@ def test_a_short_text_is_not_dropped_for_its_language(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
     assert kept == {*range(20), 100, 101}
+
+
+def test_one_of_each_group_of_copies_stays_whatever_the_ids(spark):
+    words = lambda name: " ".join(f"{name}{i}" for i in range(60))
+    rows = [(None, words("a")), (None, words("b")), (None, words("b")), (7, words("c")), (7, words("c")), (7, words("d"))]
+    rows += [(None, words("e")), (9, words("e")), (8, words("e"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    key = lambda row: (row[1], row[0] or 0)
+    assert sorted(map(tuple, kept), key=key) == [
+        (None, words("a")), (None, words("b")), (7, words("c")), (7, words("d")), (8, words("e")),
+    ]
