@@ -131,3 +131,23 @@ def test_top_k_equals_a_full_search(spark, monkeypatch):
         best = sorted((-int(held[q] @ v), i) for i, v in held.items() if i != q)[:5]
         expected |= {(q, rank + 1, i, -s) for rank, (s, i) in enumerate(best)}
     assert {tuple(r) for r in found} == expected
+
+
+def test_top_k_gives_each_id_one_rank(spark, monkeypatch):
+    monkeypatch.setattr(topk, "SHARD_ROWS", 50)
+    draw = np.random.default_rng(8)
+    rows = [(i, draw.integers(-9, 10, 12).tolist()) for i in range(120)]
+    rows += rows[:60]  # repeated rows
+    rows += [(i, draw.integers(-9, 10, 12).tolist()) for i in range(0, 120, 5) for _ in range(3)]  # ids with several vectors
+    vectors = spark.createDataFrame(rows, "id long, v array<int>")
+    found = topk.top_k(vectors.where("id % 20 < 2"), vectors, 6).collect()
+    score = {}
+    for q, a in rows:
+        for i, b in rows:
+            if q % 20 < 2 and i != q:
+                score[q, i] = max(score.get((q, i), -(10**9)), int(np.dot(a, b)))
+    expected = set()
+    for q in {q for q, _ in score}:
+        best = sorted((-s, i) for (own, i), s in score.items() if own == q)[:6]
+        expected |= {(q, rank + 1, i, -s) for rank, (s, i) in enumerate(best)}
+    assert len(found) == len(expected) and {tuple(r) for r in found} == expected

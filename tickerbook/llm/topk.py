@@ -11,6 +11,10 @@ each block of queries against each, and their best rows are merged.
 Null vectors, and those with a null or non-finite component, take no part. A
 vector shorter than others counts as zero beyond its end. Ties go to the smaller
 id; rows with the query's own id are left out.
+
+Repeated rows count once. An id with several different vectors stands for all of
+them: two ids score the largest product of any of their vectors, and each id
+takes one rank.
 """
 
 from __future__ import annotations
@@ -53,9 +57,11 @@ class Shard:
         self.columns = np.ascontiguousarray(vectors.T, np.float64)  # integers, exact up to 2**53
         self.most = np.maximum(self.columns.max(1), 0)
         self.least = np.maximum(-self.columns.min(1), 0)
+        self.vectors_per_id = int(np.unique(ids, return_counts=True)[1].max())
 
     def search(self, own: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the k best rows, best first."""
+        """The k best ids and their scores, best first."""
+        ids_wanted, k = k, (k - 1) * self.vectors_per_id + 1  # so many rows hold k ids at least
         query = query.astype(np.float64)
         bounds = np.abs(query) * np.where(query < 0, self.least, self.most)
         terms = np.argsort(-bounds, kind="stable")
@@ -79,11 +85,13 @@ class Shard:
             able = scores + left[min(at + PROBED, len(terms))] >= enough
             rows, scores = rows[able], scores[able]
         best = np.lexsort((self.ids[rows], -scores))[:k]
+        best = best[np.sort(np.unique(self.ids[rows[best]], return_index=True)[1])][:ids_wanted]
         return self.ids[rows[best]], scores[best].astype(np.int64)
 
 
 def top_k(queries: DataFrame, rows: DataFrame, k: int) -> DataFrame:
     """``query_id, rank, vec_id, score``: the k best of ``rows`` for each query; both have columns id and v."""
+    queries, rows = queries.select("id", "v").distinct(), rows.select("id", "v").distinct()
     n_rows, width = rows.agg(F.count("*"), F.max(F.size("v"))).first()
     n_queries = queries.count()
     shards, blocks = -(-n_rows // SHARD_ROWS) or 1, -(-n_queries // QUERY_ROWS) or 1
@@ -100,6 +108,9 @@ def top_k(queries: DataFrame, rows: DataFrame, k: int) -> DataFrame:
                 ids, scores = shard.search(own, query, k)
                 found.append(np.stack([np.full(len(ids), own), ids, scores]))
         table = np.concatenate(found, axis=1) if found else np.zeros((3, 0), np.int64)
+        # All vectors of an id meet here: of each pair of ids the best score stays.
+        table = table[:, np.lexsort((-table[2], table[1], table[0]))]
+        table = table[:, np.append(True, (np.diff(table[:2]) != 0).any(0))[: table.shape[1]]]
         return pa.table(dict(zip(("query_id", "vec_id", "score"), map(pa.array, table), strict=True)))
 
     key = ["shard", "block"]
