@@ -106,6 +106,18 @@ def test_secrets_are_found_and_masked(spark):
     assert clean[2] == "é [secret] x" and clean[6] == "see [secret]." and clean[0] is None and clean[7] == texts[7]
 
 
+def test_a_rare_key_of_ordinary_length_is_found_among_names(spark):
+    # The key is made up.
+    draw = random.Random(12)
+    key = "".join(draw.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789") for _ in range(32))
+    words = "history price member window session missing ticker calendar backfill vendor answer request".split()
+    names = ["_".join(draw.choice(words) for _ in range(5)) for _ in range(500)]
+    names += ["".join(draw.choice(words).title() for _ in range(5)) for _ in range(500)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([key, *names])], "doc_id int, text string")
+    found = secrets.find_secrets(docs).where("size(secrets) > 0").collect()
+    assert [(r.doc_id, r.secrets[0].kind, r.secrets[0].end) for r in found] == [(0, "random", 32)]
+
+
 def test_archive_records_refer_to_their_response(spark, scratch):
     page = '<title>A &amp; B</title><script>x</script><p>One<b>two</b><p>3 < 4<a href="/x">link</a><!-- no'
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n" + page.encode()

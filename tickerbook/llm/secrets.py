@@ -4,12 +4,12 @@ Three known shapes are always reported: values assigned to names like
 ``password`` (assign), cloud access keys (access) and long hexadecimal runs
 (hex). Any other long token is tested for randomness. Its encoding is inferred
 from its characters; then a chi-squared test compares how evenly it uses that
-alphabet, a runs test how often it crosses the alphabet's middle, and a serial
-test how much one character tells about the next. A token is reported if the
-three together agree with chance, and if it is too even for a word or number of
-its length. The latter is decided for all texts at once, per class of length,
-with a bound on the share of false discoveries (Benjamini-Hochberg over binned
-p-values, so only their counts reach the driver).
+alphabet, a runs test how often it changes between its parts, and a serial test
+how much one character tells about the next. A token is reported if the three
+together agree with chance, and if together they are too unlikely for a word or
+number of its length. The latter is decided for all texts at once, per class of
+length, with a bound on the share of false discoveries (Benjamini-Hochberg over
+binned p-values, so only their counts reach the driver).
 
 Everything runs on built-in functions. Positions are code points, ends are
 exclusive. A null text counts as empty. Repeated rows count as often as they
@@ -36,13 +36,18 @@ SHAPES = {
 }
 TOKEN = r"[A-Za-z0-9+/_-]{20,}"
 #: Encoding: its alphabet, and for the words or numbers that could be mistaken for it the chance that two, and three,
-#: random characters are equal. Lower-case words share base64's alphabet, numbers that of hexadecimal.
+#: random characters are equal, and that neighbours differ in kind. Lower-case words share base64's alphabet, as do
+#: names of several words, which change kind at each; numbers share that of hexadecimal.
 ENCODINGS = {
-    "hex": ("0123456789abcdef", 0.1, 0.01),
-    "HEX": ("0123456789ABCDEF", 0.1, 0.01),
-    "base32": ("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 0.07, 0.006),
-    "base64": ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_", 0.07, 0.006),
+    "hex": ("0123456789abcdef", 0.1, 0.01, 0.15),
+    "HEX": ("0123456789ABCDEF", 0.1, 0.01, 0.15),
+    "base32": ("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 0.07, 0.006, 0.15),
+    "base64": ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_", 0.07, 0.006, 0.3),
 }
+#: Runs of one kind of character.
+KINDS = r"[a-z]+|[A-Z]+|[0-9]+|[+/_-]+"
+#: How strongly neighbours in words and numbers are correlated by their place in the alphabet.
+TEXT_SERIAL = 0.2
 LENGTH_CLASSES = (32, 64)
 FALSE_DISCOVERIES = 0.01
 #: Tokens stay random unless the battery's joint p-value falls below this.
@@ -89,12 +94,12 @@ def _normal_tail(z: Column) -> Column:
 
 
 def randomness(token: Column) -> Column:
-    """``even, chance``: how likely a word or number of that length is as even, and how well the token fits chance.
+    """``word, chance``: how likely a word or number of that length looks as random, and how well the token fits chance.
 
     Tests use the exact means and variances for the token's length, so short tokens need no table of their own.
     """
 
-    def battery(alphabet: str, two: float, three: float) -> Column:
+    def battery(alphabet: str, two: float, three: float, change: float) -> Column:
         k, n = float(min(len(alphabet), 64)), F.length(token).cast("double")
         values = F.transform(F.split(token, ""), lambda c: F.instr(F.lit(alphabet), c).cast("double"))
         counts = [n - F.length(F.replace(token, F.lit(c), F.lit(""))) for c in alphabet]
@@ -105,7 +110,9 @@ def randomness(token: Column) -> Column:
         text_spread = k / n * F.sqrt(
             2 * n * (n - 1) * two * (1 - two) + 4 * n * (n - 1) * (n - 2) * max(three - two * two, 1e-4)
         )
-        even = _normal_tail((text_chi - chi) / text_spread)
+        even = (text_chi - chi) / text_spread
+        changes = F.regexp_count(token, F.lit(KINDS)) - 1 - (n - 1) * change
+        changing = changes / F.sqrt((n - 1) * change * (1 - change))
 
         middle, mean = (len(alphabet) + 1) / 2, (len(alphabet) + 1) / 2
         low = F.aggregate(values, F.lit(0.0), lambda s, v: s + (v < middle).cast("double"))
@@ -130,7 +137,11 @@ def randomness(token: Column) -> Column:
         joint = F.pow(F.greatest(evenness, F.lit(0.0)), 2) + runs * runs + serial * serial
         # The cube root of a chi-squared value with three degrees of freedom is nearly normal.
         chance = _normal_tail((F.pow(joint / 3, 1 / 3) - (1 - 2 / 27)) / (2 / 27) ** 0.5)
-        return F.struct(even.alias("even"), chance.alias("chance"))
+        # Fisher's method: the product of three p-values, as its negative logarithm, has a gamma distribution.
+        unlike_text = (even, changing, TEXT_SERIAL * F.sqrt(n) - serial)
+        product = reduce(Column.__add__, [-F.log(_normal_tail(z)) for z in unlike_text])
+        word = F.transform(F.array(product), lambda x: F.exp(-x) * (1 + x + x * x / 2))[0]
+        return F.struct(word.alias("word"), chance.alias("chance"))
 
     found = battery(*ENCODINGS["base64"])
     for name in ("base32", "HEX", "hex"):
@@ -183,10 +194,10 @@ def find_secrets(docs: DataFrame, text: str = "text", keep_text: bool = True) ->
     found = stored(found.withColumn("_tokens", tested), "secrets")
 
     each = found.select(F.explode("_tokens").alias("t"))
-    first = discovery_bins(each.select(_length_class(F.col("t.n")).alias("size"), _bin(F.col("t.r.even")).alias("bin")))
+    first = discovery_bins(each.select(_length_class(F.col("t.n")).alias("size"), _bin(F.col("t.r.word")).alias("bin")))
 
     def discovered(t: Column) -> Column:
-        by_class = [(_length_class(t["n"]) == size) & (_bin(t["r"]["even"]) >= b) for size, b in first.items()]
+        by_class = [(_length_class(t["n"]) == size) & (_bin(t["r"]["word"]) >= b) for size, b in first.items()]
         return reduce(Column.__or__, by_class, F.lit(False)) & (t["r"]["chance"] >= LEAST_CHANCE)
 
     rank = len(SHAPES)
