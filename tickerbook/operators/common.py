@@ -59,14 +59,14 @@ def expand_dates(lo: Column, hi: Column) -> Column:
     return F.when(lo < hi, F.sequence(lo, F.date_sub(hi, 1))).otherwise(F.array().cast("array<date>"))
 
 
-def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
+def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank", dtype: str = "int") -> DataFrame:
     """Number all rows from 1 in ``order`` without pulling them into one task.
 
     Rows are range-partitioned on the order, sorted within each partition and
     written once to the shared work folder, because range boundaries are sampled
     anew whenever a plan runs; a row's number is its position in its partition plus the row count of all
     earlier partitions. Only one row per partition is gathered to compute the
-    offsets. ``order`` must be a total order for the numbering to be unique.
+    offsets. ``order`` must be a total order for the numbering to be unique. Use ``dtype`` long for over two billion rows.
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
@@ -81,6 +81,6 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> D
     # One row per partition, so the offsets table is bounded by the partition count.
     offsets = counts.select("_part", (F.sum("_n").over(before) - F.col("_n")).alias("_offset"))
     ranked = numbered.join(F.broadcast(offsets), "_part")
-    return ranked.withColumn(name, (F.col("_offset") + F.col("_pos") + 1).cast("int")).drop(
+    return ranked.withColumn(name, (F.col("_offset") + F.col("_pos") + 1).cast(dtype)).drop(
         "_mid", "_part", "_pos", "_offset"
     )
