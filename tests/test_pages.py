@@ -8,7 +8,7 @@ from __future__ import annotations
 import datetime as dt
 
 from tickerbook.sources import html
-from tickerbook.sources.pages import changed_snapshots, load_snapshot
+from tickerbook.sources.pages import changed_snapshots
 from tickerbook.schemas import PAGE_SNAPSHOTS, REFRESH_STATE
 
 CHANGES_TABLE = """
@@ -91,48 +91,6 @@ def test_changed_snapshots_skips_304_errors_and_stale_copies(spark):
     assert [(r["url"], r["page_id"]) for r in got] == [("u", 4)]
 
 
-def test_load_snapshot_replaces_both_tables(spark, tmp_path):
-    pages = _pages(spark, [(1, "u", dt.datetime(2024, 1, 2), 200, dt.datetime(2024, 1, 1), CHANGES_TABLE + CONSTITUENTS_TABLE)])
-    companies, changes = load_snapshot(pages, str(tmp_path / "companies"), str(tmp_path / "changes"))
-    assert sorted(r["ticker"] for r in companies.collect()) == ["AAA", "BBB"]
-    assert {r["founded_year"] for r in companies.collect()} == {2013, 1901}
-    assert changes.count() == 2
-    no_tables = _pages(spark, [(2, "u", dt.datetime(2024, 1, 3), 200, dt.datetime(2024, 1, 2), "<p>none</p>")])
-    assert load_snapshot(no_tables, str(tmp_path / "companies"), str(tmp_path / "changes")) is None
-
-
-def test_refresh_index_tables_loads_the_newest_changed_page(spark, tmp_path):
-    from tests.conftest import write_tables
-    from tickerbook.plans.pages import refresh_index_tables
-
-    t = dt.datetime
-    body = CHANGES_TABLE + CONSTITUENTS_TABLE
-    folder = write_tables(
-        spark,
-        str(tmp_path / "tables"),
-        page_snapshots=[
-            (1, "u", t(2024, 1, 2), 200, t(2024, 1, 1), "<p>old</p>"),
-            (2, "u", t(2024, 1, 3), 200, t(2024, 1, 2), body),
-            (3, "u", t(2024, 1, 4), 304, None, None),
-        ],
-        refresh_state=[("u", t(2023, 12, 1))],
-    )
-    work = str(tmp_path / "work")
-    markers = {r["url"]: r["last_modified"] for r in refresh_index_tables(spark, folder, work).collect()}
-    assert markers == {"u": t(2024, 1, 2)}
-    assert spark.read.parquet(f"{work}/companies").count() == 2
-    assert spark.read.parquet(f"{work}/changes").count() == 2
-
-    newer = write_tables(
-        spark,
-        str(tmp_path / "later"),
-        page_snapshots=[(4, "u", t(2024, 2, 3), 200, t(2024, 2, 2), body.replace("<td>", "<td> "))],
-        refresh_state=[("u", t(2023, 12, 1))],
-    )
-    markers = {r["url"]: r["last_modified"] for r in refresh_index_tables(spark, newer, work).collect()}
-    assert markers == {"u": t(2024, 2, 2)}
-
-
 def test_a_table_whose_write_stopped_is_not_there(spark, tmp_path):
     from tickerbook.sources.store import exists
 

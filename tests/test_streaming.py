@@ -14,9 +14,10 @@ from tickerbook.operators import backfill as bf
 from tickerbook.operators import vendor
 from tickerbook.operators.cleaning import clean_prices
 from tickerbook.plans.context import IndexWindow
-from tickerbook.schemas import PAGE_SNAPSHOTS, PRICE_HISTORY, VENDOR_BARS
+from tickerbook.schemas import PAGE_SNAPSHOTS, PRICE_HISTORY, REFRESH_STATE, VENDOR_BARS
+from tickerbook.streaming import gap_monitor
 from tickerbook.streaming.gap_monitor import stream_gap_monitor
-from tickerbook.streaming.page_refresh import stream_page_refresh
+from tickerbook.streaming.page_refresh import PageRefresher, stream_page_refresh
 from tickerbook.streaming.price_upsert import stream_price_upsert
 from tests.conftest import d, write_tables
 from tests.test_pages import CHANGES_TABLE, CONSTITUENTS_TABLE
@@ -97,6 +98,42 @@ def test_stream_page_refresh_moves_markers_only_forward(spark, tmp_path):
     work = str(tmp_path / "work")
     markers = {r["url"]: r["last_modified"] for r in stream_page_refresh(spark, folder, work, max_files_per_trigger=1).collect()}
     assert markers == {"u": t(2024, 1, 6), "v": t(2024, 1, 8)}
-    companies = spark.read.parquet(f"{work}/companies")
+    refresher = PageRefresher(spark, spark.createDataFrame([], REFRESH_STATE), work)
+    companies = refresher.table("companies")
     assert sorted(r["url"] for r in companies.select("url").distinct().collect()) == ["u", "v"]
     assert companies.where(F.col("url") == "u").count() == 2
+
+    # A later page without the changes table empties that table for its url alone.
+    _append_file(spark, folder, "page_snapshots", PAGE_SNAPSHOTS, [(6, "u", t(2024, 1, 10), 200, t(2024, 1, 9), CONSTITUENTS_TABLE)])
+    stream_page_refresh(spark, folder, work)
+    assert {r["url"] for r in refresher.table("changes").collect()} == {"v"}
+    assert {r["url"] for r in refresher.table("companies").collect()} == {"u", "v"}
+
+
+def test_gap_monitor_restarts_after_a_stop_at_any_write(spark, tmp_path, monkeypatch):
+    folder = str(tmp_path / "tables")
+    write_tables(spark, folder, index_companies=[(s, "", "", "", "", "", "", "", None) for s in ("AAA", "BBB")])
+    spark.createDataFrame([], PRICE_HISTORY).write.mode("overwrite").parquet(f"{folder}/price_history.parquet")
+    for i, day in enumerate((3, 10, 11)):
+        _append_file(spark, folder, "price_history", PRICE_HISTORY, [(i, "AAA", d(f"2024-01-{day:02d}"), 1.0, 1.0, 1.0, 1.0, 1, None)])
+    run = lambda work: stream_gap_monitor(spark, folder, as_of="2024-01-20", months=1, work_dir=str(tmp_path / work), max_files_per_trigger=1)
+    whole, write = sorted(map(tuple, run("whole").collect())), gap_monitor.write_table
+
+    class Stopped(Exception):
+        pass
+
+    def failing(*args, **options):
+        if not left:
+            raise Stopped
+        left.pop()
+        return write(*args, **options)
+
+    monkeypatch.setattr(gap_monitor, "write_table", failing)
+    for writes in (0, 1, 3):
+        left = [None] * writes
+        try:
+            run(f"stopped-{writes}")
+        except Exception:  # a stream wraps the error of its batch
+            pass
+        left = [None] * 100
+        assert sorted(map(tuple, run(f"stopped-{writes}").collect())) == whole

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from types import SimpleNamespace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,27 +10,17 @@ from tickerbook.operators.vendor import latest_vendor_bars
 from tickerbook.plans.backfill import DEFAULT_LOAD_TS, DEFAULT_RUN_DATE, ranges_for_pass
 from tickerbook.plans.context import DEFAULT_AS_OF, DEFAULT_MONTHS, IndexWindow
 from tickerbook.plans.vendor import deliveries
-from tickerbook.schemas import INDEX_CHANGES, INDEX_COMPANIES, REFRESH_STATE
 from tickerbook.session import fresh_work_dir, written
-from tickerbook.sources.pages import changed_snapshots, snapshot_tables
-from tickerbook.sources.store import PriceStore, exists, write_table
-from tickerbook.sources.tables import Tables, read_table, table_path
-
+from tickerbook.sources.index_store import IndexStore
+from tickerbook.sources.pages import changed_snapshots, index_tables
+from tickerbook.sources.tables import Tables
 
-def load_index_tables(pages: DataFrame, root: str) -> None:
-    """Write the constituents and the change log of each url's newest page, then the markers.
 
-    Does nothing where the markers are complete; without them all is written anew.
-    """
-    spark = pages.sparkSession
-    if exists(spark, table_path(root, "refresh_state")):
-        return
-    chosen = changed_snapshots(pages, spark.createDataFrame([], REFRESH_STATE))
-    companies, changes = snapshot_tables(pages.join(chosen, "page_id", "left_semi"))
-    changes = changes.withColumn("id", F.xxhash64("page_id", "id"))  # rows are numbered per page
-    write_table(companies.select(*INDEX_COMPANIES.names), table_path(root, "index_companies"))
-    write_table(changes.select(*INDEX_CHANGES.names), table_path(root, "index_changes"))
-    write_table(chosen.select(*REFRESH_STATE.names), table_path(root, "refresh_state"))
+def load_index_tables(store: IndexStore, pages: DataFrame) -> None:
+    """Fill the index tables from each url's newest page, unless they are filled already."""
+    if not store.has_index():
+        chosen = written(changed_snapshots(pages, store.refresh_state), "newest-pages")
+        store.replace_index(*index_tables(pages.join(chosen, "page_id", "left_semi")), chosen)
 
 
 def initial_load(
@@ -52,13 +40,9 @@ def initial_load(
     """
     root = store_dir or fresh_work_dir(spark, "initial-load")
     landed = Tables(spark, tables_dir)
-    load_index_tables(landed.page_snapshots, root)
-    index = SimpleNamespace(
-        index_companies=read_table(spark, root, "index_companies"),
-        index_changes=read_table(spark, root, "index_changes"),
-        exchange_holidays=landed.exchange_holidays,
-    )
-    store = PriceStore(spark, f"{root}/prices")
+    index = IndexStore(spark, root, landed, start_empty=True)
+    load_index_tables(index, landed.page_snapshots)
+    store = index.prices
     members = written(IndexWindow(spark, index, as_of, months).timeline.select("ticker", "date"), "members")
     ranges = ranges_for_pass(members, empty_store=True)
     if not store.exists():

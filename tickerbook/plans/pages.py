@@ -4,11 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerbook.session import fresh_work_dir
 from tickerbook.sources import html
 from tickerbook.sources import pages as pg
 from tickerbook.sources.tables import Tables
-from tickerbook.streaming.page_refresh import PageRefresher
 
 
 def changed_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,18 +31,3 @@ def html_table_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Data rows of the extracted tables as header-to-cell records."""
     rows = html.table_rows(Tables(spark, tables_dir).read("page_snapshots", ["page_id", "status", "html"]))
     return html.table_records(rows)
-
-
-def refresh_index_tables(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Load the newest changed member-list page into the two index tables, then advance markers.
-
-    Per url, the response chosen by :func:`changed_snapshots` replaces that
-    url's constituents and change-log tables under ``work_dir`` (a fresh folder
-    under the shared checkpoint folder by default); markers advance only after
-    both tables are written. Returns the markers in force afterwards.
-    """
-    work = work_dir or fresh_work_dir(spark, "index-refresh")
-    t = Tables(spark, tables_dir)
-    refresher = PageRefresher(spark, t.refresh_state, work)
-    refresher.apply(t.page_snapshots, refresher.next_batch())
-    return refresher.markers()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickerbook.operators import audit, cleaning
 from tickerbook.session import fresh_work_dir
 from tickerbook.sources import store as st
+from tickerbook.sources.index_store import IndexStore
 from tickerbook.sources.tables import Tables
 from tickerbook.sources.tables import sql_query as _sql_query
 
@@ -29,14 +30,14 @@ def ensure_tables(spark: SparkSession, tables_dir: str, root: str | None = None,
     rows; one that existed, even empty, stays as it is. With no ``root`` the
     tables are made in a fresh folder under the shared checkpoint folder.
     """
-    base = (root or fresh_work_dir(spark, "tables")).rstrip("/")
     landed = Tables(spark, tables_dir)
-    content = {"companies": landed.index_companies, "changes": landed.index_changes, "prices": landed.price_history}
-    tables = st.ensure_tables(spark, base, content if fill else None)
-    counts = [
-        rows.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), F.lit(f"{base}/{name}").alias("path"), "rows")
-        for name, rows in tables.items()
-    ]
+    store = IndexStore(spark, root or fresh_work_dir(spark, "tables"), landed, start_empty=not fill)
+    if not store.has_index():
+        store.replace_index(store.index_companies, store.index_changes, store.refresh_state)
+    if not store.own_prices.exists():
+        store.own_prices.replace_years(store.price_history)
+    tables = {"companies": store.index_companies, "changes": store.index_changes, "prices": store.own_prices.read()}
+    counts = [rows.agg(F.lit(name).alias("table"), F.lit(store.root).alias("store"), F.count("*").alias("rows")) for name, rows in tables.items()]
     return counts[0].union(counts[1]).union(counts[2])
 
 

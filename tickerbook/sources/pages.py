@@ -11,10 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerbook.operators.cleaning import clean_changes, clean_companies
 from tickerbook.schemas import INDEX_CHANGES, INDEX_COMPANIES
 from tickerbook.sources.html import table_records, table_rows
-from tickerbook.sources.store import replace_snapshot
 
 
 def candidate_snapshots(pages: DataFrame) -> DataFrame:
@@ -64,14 +62,21 @@ def snapshot_tables(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return companies, changes
 
 
-def load_snapshot(pages: DataFrame, companies_path: str, changes_path: str) -> tuple[DataFrame, DataFrame] | None:
-    """Replace the two index tables from one page body; None when a table is missing.
+def newest_complete(pages: DataFrame) -> DataFrame:
+    """Per url, the newest response whose body holds rows of both index tables: ``url, page_id, last_modified``.
 
-    A body without either table leaves both tables untouched.
+    Ties on Last-Modified go to the later fetch, then the larger page id.
     """
+    rows = table_rows(candidate_snapshots(pages)).where("kind = 'data'").select("page_id", "table_id").distinct()
+    whole = rows.groupBy("page_id").count().where(F.col("count") == 2)
+    best = pages.join(whole, "page_id", "left_semi").groupBy("url").agg(
+        F.max(F.struct("last_modified", "fetched_at", "page_id")).alias("_best")
+    )
+    return best.select("url", "_best.page_id", "_best.last_modified")
+
+
+def index_tables(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The constituents and changes of several pages together, each change with an id of its own."""
     companies, changes = snapshot_tables(pages)
-    if companies.isEmpty() or changes.isEmpty():
-        return None
-    loaded_companies = replace_snapshot(clean_companies(companies.drop("page_id")), companies_path)
-    loaded_changes = replace_snapshot(clean_changes(changes.drop("page_id")), changes_path)
-    return loaded_companies, loaded_changes
+    # Changes are numbered per page.
+    return companies.drop("page_id"), changes.withColumn("id", F.xxhash64("page_id", "id")).drop("page_id")

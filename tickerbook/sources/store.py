@@ -21,13 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickerbook.schemas import INDEX_CHANGES, INDEX_COMPANIES, PRICE_HISTORY
+from tickerbook.schemas import PRICE_HISTORY
 
 PRICE_COLUMNS = PRICE_HISTORY.names
 WRITE_MODES = ("overwrite", "append", "ignore", "error")
 
 
-def _listed(spark: SparkSession, pattern: str) -> list[str]:
+def listed(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern of the table's file system."""
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
     found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
@@ -54,20 +54,20 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     writer.parquet(path)
 
 
-def _number(version: str) -> int:
+def version_number(version: str) -> int:
     return int(version.rsplit("=", 1)[1])
 
 
 def versions(spark: SparkSession, path: str) -> list[str]:
     """The folders of a table's complete versions, oldest first."""
-    marks = _listed(spark, f"{path.rstrip('/')}/version=*/_SUCCESS")
-    return sorted((mark.rsplit("/", 1)[0] for mark in marks), key=_number)
+    marks = listed(spark, f"{path.rstrip('/')}/version=*/_SUCCESS")
+    return sorted((mark.rsplit("/", 1)[0] for mark in marks), key=version_number)
 
 
 def new_version(spark: SparkSession, path: str) -> str:
     """The folder for a table's next version; numbers of writes that stopped are not used again."""
-    used = _listed(spark, f"{path.rstrip('/')}/version=*")
-    return f"{path.rstrip('/')}/version={max(map(_number, used), default=0) + 1}"
+    used = listed(spark, f"{path.rstrip('/')}/version=*")
+    return f"{path.rstrip('/')}/version={max(map(version_number, used), default=0) + 1}"
 
 
 def read_snapshot(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -89,24 +89,6 @@ def replace_snapshot(snapshot: DataFrame, path: str, mode: str = "overwrite") ->
     return read_snapshot(spark, path, snapshot.schema)
 
 
-def ensure_tables(spark: SparkSession, root: str, content: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
-    """Create the constituents, change-log and price tables when absent, and read all three.
-
-    A new table starts with the rows that ``content`` has under its name, or
-    empty. Existing tables are left untouched, also empty ones.
-    """
-    content, tables = content or {}, {}
-    for name, schema in (("companies", INDEX_COMPANIES), ("changes", INDEX_CHANGES)):
-        path = f"{root.rstrip('/')}/{name}"
-        if not versions(spark, path):
-            replace_snapshot(content.get(name, spark.createDataFrame([], schema)).select(*schema.names), path)
-        tables[name] = read_snapshot(spark, path, schema)
-    prices = PriceStore(spark, f"{root.rstrip('/')}/prices")
-    if not prices.exists():
-        prices.replace_years(content.get("prices", spark.createDataFrame([], PRICE_HISTORY)))
-    return tables | {"prices": prices.read()}
-
-
 class PriceStore:
     """The stored daily bars, by year.
 
@@ -131,7 +113,7 @@ class PriceStore:
     def year_folders(self) -> dict[int | None, str]:
         """The folder that holds each written year; None stands for rows without a date."""
         complete, newest = versions(self.spark, self.path), {}
-        for folder in sorted(_listed(self.spark, f"{self.path}/version=*/year=*"), key=lambda f: _number(f.rsplit("/", 1)[0])):
+        for folder in sorted(listed(self.spark, f"{self.path}/version=*/year=*"), key=lambda f: version_number(f.rsplit("/", 1)[0])):
             version, year = folder.rsplit("/year=", 1)
             if version in complete:
                 newest[int(year) if year.isdigit() else None] = folder

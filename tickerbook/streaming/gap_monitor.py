@@ -1,16 +1,14 @@
 """Streaming gap monitor: keep the missing-range report current as bars arrive.
 
 Stored price rows are read as a stream. Each micro-batch records the usable
-keys it brought (one folder per batch, replaced on a replay) and recomputes the
-ranges of the tickers it touched only; the other tickers keep their ranges
-from the previous report. Each report version is written to its own folder, so
-a restart from the checkpoint rebuilds exactly the same reports, and rows that
-arrive late close or split ranges reported earlier.
+keys it brought (one folder per batch, replaced on a replay) and writes the
+ranges of the tickers it touched only. The report takes each ticker's ranges from
+the last batch that wrote any, so a restart from the checkpoint gives exactly the
+same report, and rows that arrive late close or split ranges reported earlier.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +17,7 @@ from tickerbook.operators import gaps
 from tickerbook.operators.common import usable
 from tickerbook.plans.context import DEFAULT_AS_OF, DEFAULT_MONTHS, IndexWindow
 from tickerbook.session import fresh_work_dir
+from tickerbook.sources.store import exists, write_table
 from tickerbook.sources.tables import read_stream
 
 REPORT_SCHEMA = "ticker string, first_missing_date string, last_missing_date string"
@@ -40,7 +39,7 @@ def _bucket(ticker: Column) -> Column:
 
 
 class GapMonitor:
-    """Versioned missing-range report over a fixed membership timeline.
+    """Missing-range report over a fixed membership timeline.
 
     The timeline and the recorded price keys are partitioned by ticker bucket,
     so the work of a micro-batch grows with the tickers it touched, not with
@@ -54,14 +53,13 @@ class GapMonitor:
         self.timeline_path = f"{work_dir}/timeline"
 
     def prepare(self) -> None:
-        """Materialize the timeline and the report with no stored price."""
-        try:
-            self.spark.read.schema("date date").parquet(self.timeline_path)
-        except AnalysisException:
+        """Write the timeline and the report with no stored price, unless a start before this one did."""
+        if not exists(self.spark, self.timeline_path):
             timeline = self.window.timeline.withColumn("bucket", _bucket(F.col("ticker")))
-            timeline.write.mode("overwrite").partitionBy("bucket").parquet(self.timeline_path)
-            empty = self.spark.createDataFrame([], KEY_SCHEMA)
-            _ranges(self.timeline(), empty).write.mode("overwrite").parquet(f"{self.work}/report/batch_id=-1")
+            write_table(timeline, self.timeline_path, partition_by=("bucket",))
+        first = f"{self.work}/report/batch_id=-1"
+        if not exists(self.spark, first):
+            write_table(_ranges(self.timeline(), self.spark.createDataFrame([], KEY_SCHEMA)), first)
 
     def timeline(self, buckets: list[int] | None = None) -> DataFrame:
         df = self.spark.read.parquet(self.timeline_path)
@@ -90,23 +88,16 @@ class GapMonitor:
         touched = written.select("ticker").distinct()
         # At most BUCKETS small integers, used to prune folders.
         buckets = [r["bucket"] for r in written.select("bucket").distinct().collect()]
-        reports = self.reports().where(F.col("batch_id") < batch_id)
-        previous_id = reports.agg(F.max("batch_id")).scalar()
-        previous = reports.where(F.col("batch_id") == previous_id).drop("batch_id")
-        if buckets:
-            kept = previous.join(touched, "ticker", "left_anti")
-            timeline = self.timeline(buckets).join(touched, "ticker", "left_semi")
-            fresh = _ranges(timeline, self.keys(batch_id, buckets).join(touched, "ticker", "left_semi"))
-            report = kept.unionByName(fresh)
-        else:
-            report = previous
-        report.write.mode("overwrite").parquet(f"{self.work}/report/batch_id={batch_id}")
+        timeline = self.timeline(buckets).join(touched, "ticker", "left_semi")
+        ranges = _ranges(timeline, self.keys(batch_id, buckets).join(touched, "ticker", "left_semi"))
+        # A ticker with no range left keeps a row without dates, which takes the place of its earlier ranges.
+        write_table(touched.join(ranges, "ticker", "left"), f"{self.work}/report/batch_id={batch_id}")
 
     def current(self) -> DataFrame:
-        """The newest report version."""
-        reports = self.reports()
-        newest = reports.agg(F.max("batch_id")).scalar()
-        return reports.where(F.col("batch_id") == newest).drop("batch_id")
+        """The ranges that each ticker's last batch left."""
+        last = self.reports().groupBy("ticker").agg(F.max("batch_id").alias("batch_id"))
+        newest = self.reports().join(last, ["ticker", "batch_id"], "left_semi")
+        return newest.where("first_missing_date IS NOT NULL").drop("batch_id")
 
 
 def stream_gap_monitor(

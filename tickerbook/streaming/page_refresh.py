@@ -1,12 +1,13 @@
 """Streaming refresh of the index tables from landed member-list page fetches.
 
 Page fetches are read as a stream. In each micro-batch, per url, the newest
-status-200 response with a body that is later than the url's marker is
-applied: its constituents and change-log tables replace the stored ones for
-that url (a dynamic partition overwrite, one url folder each), and only then
-is a new marker version written for the batch. A replayed batch whose marker
-version already exists is skipped, so a restart never applies a snapshot
-twice; 304s, errors and stale copies never move a marker.
+status-200 response with a body that is later than the url's marker is applied:
+its members and changes go to the batch's own folders, and then the new markers
+are written, which put these rows in place of the url's earlier ones. So a body
+without one of the tables leaves that table empty for its url, other urls keep
+their rows, and a batch that stopped half-way changes nothing until it is
+replayed. A replayed batch whose markers exist is skipped; 304s, errors and stale
+copies never move a marker.
 """
 
 from __future__ import annotations
@@ -18,9 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerbook.operators.cleaning import clean_changes, clean_companies
-from tickerbook.session import fresh_work_dir
+from tickerbook.session import fresh_work_dir, written
 from tickerbook.sources.pages import changed_snapshots, snapshot_tables
-from tickerbook.sources.store import exists
+from tickerbook.sources.store import exists, write_table
 from tickerbook.sources.tables import Tables, read_stream
 
 MARKER_SCHEMA = "url string, last_modified timestamp"
@@ -34,50 +35,40 @@ class PageRefresher:
         self.work = work_dir
         self.start_markers = markers.select("url", "last_modified")
 
-    def markers(self, before: int | None = None) -> DataFrame:
-        """The markers in force: starting markers plus every committed version before ``before``."""
+    def _applied(self) -> DataFrame:
+        """The markers that batches have written, with the batch."""
+        schema = MARKER_SCHEMA + ", batch_id bigint"
         try:
-            versions = self.spark.read.schema(MARKER_SCHEMA + ", batch_id bigint").parquet(f"{self.work}/markers")
-            if before is not None:
-                versions = versions.where(F.col("batch_id") < before)
-            versions = versions.drop("batch_id")
+            return self.spark.read.schema(schema).parquet(f"{self.work}/markers")
         except AnalysisException:
-            versions = self.spark.createDataFrame([], MARKER_SCHEMA)
-        both = self.start_markers.unionByName(versions)
+            return self.spark.createDataFrame([], schema)
+
+    def markers(self, before: int | None = None) -> DataFrame:
+        """The markers in force: starting markers plus those of every batch before ``before``."""
+        applied = self._applied() if before is None else self._applied().where(F.col("batch_id") < before)
+        both = self.start_markers.unionByName(applied.drop("batch_id"))
         return both.groupBy("url").agg(F.max("last_modified").alias("last_modified"))
 
-    def next_batch(self) -> int:
-        """A batch id later than that of every stored marker version."""
-        try:
-            versions = self.spark.read.schema("batch_id bigint").parquet(f"{self.work}/markers")
-        except AnalysisException:
-            return 0
-        last = versions.agg(F.max("batch_id")).first()[0]
-        return 0 if last is None else last + 1
+    def table(self, name: str) -> DataFrame:
+        """The rows in force of ``companies`` or ``changes``, with their url: those of each url's last applied page."""
+        last = self._applied().groupBy("url").agg(F.max("batch_id").alias("batch_id"))
+        return self.spark.read.parquet(f"{self.work}/{name}").join(last, ["url", "batch_id"], "left_semi").drop("batch_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         marker_path = f"{self.work}/markers/batch_id={batch_id}"
         if exists(self.spark, marker_path):
             return
         chosen = changed_snapshots(batch, self.markers(before=batch_id))
-        pages = batch.join(chosen.select("url", "page_id"), ["url", "page_id"], "left_semi")
-        staged = f"{self.work}/staged/batch_id={batch_id}"
-        pages.write.mode("overwrite").parquet(staged)
-        pages = self.spark.read.parquet(staged)
+        pages = written(batch.join(chosen.select("url", "page_id"), ["url", "page_id"], "left_semi"), "pages")
         companies, changes = snapshot_tables(pages)
-        urls = pages.select("page_id", "url")
-        self._replace(clean_companies(companies.join(urls, "page_id").drop("page_id"), partition_cols=("url",)), "companies")
-        self._replace(clean_changes(changes.join(urls, "page_id").drop("page_id"), partition_cols=("url",)), "changes")
-        chosen.select("url", "last_modified").write.mode("overwrite").parquet(marker_path)
-
-    def _replace(self, rows: DataFrame, name: str) -> None:
-        (
-            rows.repartition("url")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("url")
-            .parquet(f"{self.work}/{name}")
-        )
+        urls = pages.select("page_id", "url").distinct()
+        cleaned = {
+            "companies": clean_companies(companies.join(urls, "page_id"), partition_cols=("url",)),
+            "changes": clean_changes(changes.join(urls, "page_id"), partition_cols=("url",)),
+        }
+        for name, rows in cleaned.items():
+            write_table(rows, f"{self.work}/{name}/batch_id={batch_id}")
+        write_table(pages.groupBy("url").agg(F.max("last_modified").alias("last_modified")), marker_path)
 
 
 def stream_page_refresh(
@@ -88,8 +79,7 @@ def stream_page_refresh(
 ) -> DataFrame:
     """Apply every landed page fetch as a stream; return the final marker per url.
 
-    The refreshed tables are under ``work_dir``: ``companies`` and ``changes``,
-    one folder per url.
+    The refreshed tables are kept under ``work_dir``; :meth:`PageRefresher.table` reads them.
     """
     work = work_dir or fresh_work_dir(spark, "page-refresh")
     refresher = PageRefresher(spark, Tables(spark, tables_dir).refresh_state, work)
