@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tickerbook.functions.dates import iso_date
 from tickerbook.operators import backfill as bf
 from tickerbook.operators import gaps
+from tickerbook.operators import request_packing as packing
 from tickerbook.operators import vendor
 from tickerbook.operators.cleaning import clean_prices
 from tickerbook.plans.context import DEFAULT_AS_OF, DEFAULT_MONTHS, IndexWindow
@@ -52,6 +53,12 @@ def backfill_plan(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_
     return _plan(IndexWindow(spark, tables_dir, as_of, months))
 
 
+def pack_requests(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, months: int = DEFAULT_MONTHS) -> DataFrame:
+    """Few vendor requests for all missing ranges, asking for few days that are not missing."""
+    w = IndexWindow(spark, tables_dir, as_of, months)
+    return packing.pack_requests(_ranges(w), w.missing, w.calendar)
+
+
 def fetch_prices(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, months: int = DEFAULT_MONTHS) -> DataFrame:
     """The plan served from the landed vendor answers."""
     w = IndexWindow(spark, tables_dir, as_of, months)
