@@ -97,12 +97,13 @@ def unreadable_changes(changes: DataFrame) -> DataFrame:
     return changes.where(parse_long_date("effective_date").isNull())
 
 
-def typed_prices(prices: DataFrame, ticker_style: str = "as_is") -> DataFrame:
+def typed_prices(prices: DataFrame, ticker_style: str = "as_is", keep: tuple[str, ...] = ()) -> DataFrame:
     """Stored bars with the ticker respelled and NaN prices turned into NULL.
 
-    Keyless rows are kept; ``id`` and ``created_at`` pass through.
+    Keyless rows are kept; ``id``, ``created_at`` and the columns to keep pass through.
     """
     return prices.select(
+        *keep,
         "id",
         blank_to_null(styled_ticker("ticker", ticker_style)).alias("ticker"),
         "date",

@@ -13,15 +13,19 @@ from tickerbook.operators.common import nan_to_null
 MAX_SYMBOL_LENGTH = 5
 
 
-def price_outliers(prices: DataFrame, source: str) -> DataFrame:
-    """Bars whose high is below their low, or whose close lies outside the two.
+def outlier_issue() -> Column:
+    """What contradicts in a bar's high, low and close; NULL if nothing does.
 
     A value that is NULL or NaN settles nothing; the others are still compared.
     """
     high, low, close = nan_to_null("high"), nan_to_null("low"), nan_to_null("close")
-    issue = F.when(high < low, "high_below_low").when((close > high) | (close < low), "close_outside_range")
+    return F.when(high < low, "high_below_low").when((close > high) | (close < low), "close_outside_range")
+
+
+def price_outliers(prices: DataFrame, source: str) -> DataFrame:
+    """Bars whose high is below their low, or whose close lies outside the two."""
     return prices.select(
-        F.lit(source).alias("source"), "id", "ticker", "date", "high", "low", "close", issue.alias("issue")
+        F.lit(source).alias("source"), "id", "ticker", "date", "high", "low", "close", outlier_issue().alias("issue")
     ).where(F.col("issue").isNotNull())
 
 

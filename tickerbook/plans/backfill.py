@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tickerbook.functions.dates import iso_date
 from tickerbook.operators import backfill as bf
 from tickerbook.operators import gaps
+from tickerbook.operators import migration
 from tickerbook.operators import request_packing as packing
 from tickerbook.operators import vendor
 from tickerbook.operators.cleaning import clean_prices
@@ -298,6 +299,28 @@ def upsert_prices(
     return merged.select("ticker", "date", "open", "high", "low", "close", "volume", "source")
 
 
+def migrate_legacy_prices(
+    spark: SparkSession,
+    tables_dir: str,
+    load_ts: str = DEFAULT_LOAD_TS,
+    store_path: str | None = None,
+) -> DataFrame:
+    """Load the predecessor's bars that the store lacks; one row per legacy row with its outcome.
+
+    Rows that break a rule of the price table are written beside it, to
+    ``<table>_quarantine``. The store changes last and at once, so a run that
+    stopped is completed by the next one.
+    """
+    t = Tables(spark, tables_dir)
+    store = _open_store(spark, t, store_path, "migration")
+    judged = written(migration.migration_outcomes(t.legacy_prices, bf.stored_keys(store.read(), with_open_only=True)), "migration")
+    write_table(judged.where(F.col("outcome").isin(*migration.BROKEN)), f"{store.path}_quarantine")
+    loaded = bf.stamp_rows(judged.where("outcome = 'loaded'").dropDuplicates(["ticker", "date"]), load_ts)
+    if not loaded.isEmpty():
+        bf.merge_into_store(store, loaded.select(*PRICE_COLUMNS))
+    return judged.select("id", "ticker", "date", "outcome")
+
+
 def _year_digests(bars: DataFrame) -> DataFrame:
     """Per calendar year, the number of bars and the sum of their hashes: equal for equal rows in any order."""
     row = F.xxhash64(*PRICE_COLUMNS).cast("decimal(38,0)")

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerbook.operators import page_history, review
+from tickerbook.operators import adjustments, column_matching, log_repair, page_history, review
 from tickerbook.operators.cleaning import clean_prices
 from tickerbook.operators.vendor import latest_vendor_bars
+from tickerbook.plans.context import DEFAULT_AS_OF
 from tickerbook.plans.vendor import deliveries
+from tickerbook.session import written
+from tickerbook.sources.html import table_rows
 from tickerbook.sources.tables import Tables
 
 
@@ -41,3 +44,28 @@ def unlogged_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Members that joined or left the list without an entry in the change log."""
     t = Tables(spark, tables_dir)
     return page_history.unlogged_changes(t.page_snapshots, t.index_changes)
+
+
+def adjustment_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ticker, from when to when which factor takes its stored closes to the vendor's."""
+    t = Tables(spark, tables_dir)
+    return adjustments.adjustment_factors(clean_prices(t.price_history, "dash"), latest_vendor_bars(deliveries(t)))
+
+
+def match_page_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The known column that each column of the landed pages' tables holds, by its values."""
+    t = Tables(spark, tables_dir)
+    rows = written(table_rows(t.read("page_snapshots", ["page_id", "status", "html"])), "page-rows")
+    return column_matching.match_page_columns(rows, t.index_companies, t.index_changes)
+
+
+def company_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per company, with all symbols and CIKs that the pages listed it under."""
+    t = Tables(spark, tables_dir)
+    return page_history.company_identities(t.page_snapshots, t.page_revisions)
+
+
+def repair_change_log(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The fewest corrections after which the change log is possible and agrees with the member list."""
+    t = Tables(spark, tables_dir)
+    return log_repair.repair_change_log(t.index_changes, t.index_companies, t.page_snapshots, as_of)
