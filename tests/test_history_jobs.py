@@ -104,7 +104,7 @@ def test_repairs_are_the_smallest(seed):
         return len(events ^ set(log)), against, len(set(log) - events)
 
     best = min(c for size in range(6) for log in combinations(every, size) if (c := cost(log)))
-    found = repair(events, listed, member, d("2026-02-01"))
+    found = repair(events, listed, member, days[-1] + DAY)
     assert {(date, action) for date, action, correction in found if correction != "added"} == events
     assert cost([(date, action) for date, action, correction in found if correction != "dropped"]) == best
 
