@@ -53,6 +53,33 @@ FALSE_DISCOVERIES = 0.01
 #: Tokens stay random unless the battery's joint p-value falls below this.
 LEAST_CHANCE = 0.001
 BINS_PER_DECADE = 10
+#: Matches of a text handled together.
+BLOCK = 256
+
+
+def _let(value: Column, then) -> Column:
+    """``then(value)`` with the value computed once."""
+    return F.transform(F.array(value), then)[0]
+
+
+def _blocks(items: Column) -> Column:
+    """The array in pieces, so that no step over a piece grows with the whole."""
+    starts = lambda items: F.filter(F.sequence(F.lit(1), F.size(items) + 1, F.lit(BLOCK)), lambda at: at <= F.size(items))
+    return _let(items, lambda items: F.transform(starts(items), lambda at: F.slice(items, at, F.lit(BLOCK))))
+
+
+def _running(values: Column, add) -> Column:
+    """For each whole number of an array the result of ``add`` over 0 and all numbers before it."""
+
+    def scan(some: Column, start: Column) -> Column:
+        done = F.aggregate(some, F.array(start), lambda done, v: F.concat(done, F.array(add(F.element_at(done, -1), v))))
+        return F.slice(done, F.lit(1), F.size(some))
+
+    def joined(blocks: Column) -> Column:
+        whole = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), add))
+        return F.flatten(F.zip_with(blocks, scan(whole, F.lit(0)), scan))
+
+    return _let(_blocks(values), joined)
 
 
 def _matches(text: Column, pattern: str, group: int, least: int, make) -> Column:
@@ -62,24 +89,17 @@ def _matches(text: Column, pattern: str, group: int, least: int, make) -> Column
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hit"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"),
     )
-    # The texts between the matches, added up, tell where each match starts.
-    ends = F.aggregate(
-        parts,
-        F.array(F.struct(F.lit(0).alias("at"), F.lit(0).alias("end"), F.lit("").alias("hit"), F.lit("").alias("value"))),
-        lambda done, p: F.concat(
-            done,
-            F.array(
-                F.struct(
-                    (F.element_at(done, -1)["end"] + F.length(p["gap"])).alias("at"),
-                    (F.element_at(done, -1)["end"] + F.length(p["gap"]) + F.coalesce(F.length(p["hit"]), F.lit(0))).alias("end"),
-                    F.coalesce(p["hit"], F.lit("")).alias("hit"),
-                    F.coalesce(p["value"], F.lit("")).alias("value"),
-                )
-            ),
-        ),
-    )
-    found = F.transform(F.filter(ends, lambda m: F.length(m["value"]) >= least), lambda m: make(m["at"], m["hit"]))
-    return F.when(text.rlike(pattern), found)
+
+    def placed(parts: Column) -> Column:
+        # The lengths before a match, added up, tell where it starts.
+        lengths = F.transform(parts, lambda p: F.length(p["gap"]) + F.coalesce(F.length(p["hit"]), F.lit(0)))
+        starts = _running(lengths, lambda a, b: a + b)
+        return F.zip_with(
+            parts, starts, lambda p, at: F.struct((at + F.length(p["gap"])).alias("at"), p["hit"].alias("hit"), p["value"].alias("value"))
+        )
+
+    found = F.filter(_let(parts, placed), lambda m: F.coalesce(F.length(m["value"]), F.lit(0)) >= least)
+    return F.when(text.rlike(pattern), F.transform(found, lambda m: make(m["at"], m["hit"])))
 
 
 def _span(rank: int, kind: str):
@@ -99,49 +119,59 @@ def randomness(token: Column) -> Column:
     Tests use the exact means and variances for the token's length, so short tokens need no table of their own.
     """
 
+    n = F.length(token).cast("double")
+    characters = F.split(token, "")
+    squares = F.aggregate(
+        F.array_distinct(characters), F.lit(0.0), lambda s, c: s + F.pow(n - F.length(F.replace(token, c, F.lit(""))), F.lit(2.0))
+    )
+
     def battery(alphabet: str, two: float, three: float, change: float) -> Column:
-        k, n = float(min(len(alphabet), 64)), F.length(token).cast("double")
-        values = F.transform(F.split(token, ""), lambda c: F.instr(F.lit(alphabet), c).cast("double"))
-        counts = [n - F.length(F.replace(token, F.lit(c), F.lit(""))) for c in alphabet]
-        squares = reduce(Column.__add__, [c * c for c in counts])
-        chi = squares * k / n - n
-        evenness = (chi - (k - 1)) / F.sqrt(2 * (k - 1) * (n - 1) / n)
+        k = float(min(len(alphabet), 64))
         text_chi = k * (1 + (n - 1) * two) - n
         text_spread = k / n * F.sqrt(
             2 * n * (n - 1) * two * (1 - two) + 4 * n * (n - 1) * (n - 2) * max(three - two * two, 1e-4)
         )
-        even = (text_chi - chi) / text_spread
         changes = F.regexp_count(token, F.lit(KINDS)) - 1 - (n - 1) * change
         changing = changes / F.sqrt((n - 1) * change * (1 - change))
 
-        middle, mean = (len(alphabet) + 1) / 2, (len(alphabet) + 1) / 2
-        low = F.aggregate(values, F.lit(0.0), lambda s, v: s + (v < middle).cast("double"))
-        # One pass over neighbours: crossings of the middle, their products, and the squares.
+        middle = mean = (len(alphabet) + 1) / 2
+        # One pass over neighbours: values below the middle, crossings of it, products, and squares.
         start = F.struct(
-            F.lit(None).cast("double").alias("last"), F.lit(1.0).alias("runs"), F.lit(0.0).alias("xy"), F.lit(0.0).alias("xx")
+            F.lit(None).cast("double").alias("last"), *[F.lit(v).alias(name) for name, v in (("low", 0.0), ("runs", 1.0), ("xy", 0.0), ("xx", 0.0))]
         )
         passed = F.aggregate(
-            values,
+            F.transform(characters, lambda c: F.instr(F.lit(alphabet), c).cast("double")),
             start,
             lambda s, v: F.struct(
                 v.alias("last"),
+                (s["low"] + (v < middle).cast("double")).alias("low"),
                 (s["runs"] + F.coalesce(((s["last"] < middle) != (v < middle)).cast("double"), F.lit(0.0))).alias("runs"),
                 (s["xy"] + F.coalesce((s["last"] - mean) * (v - mean), F.lit(0.0))).alias("xy"),
                 (s["xx"] + (v - mean) * (v - mean)).alias("xx"),
             ),
         )
-        expected = 2 * low * (n - low) / n
-        spread = F.sqrt(F.greatest(expected * (expected - 1) / (n - 1), F.lit(1e-6)))
-        runs = F.when(expected > 1, (passed["runs"] - 1 - expected) / spread).otherwise(9.0)
-        serial = passed["xy"] / F.greatest(passed["xx"], F.lit(1e-6)) * F.sqrt(n)
-        joint = F.pow(F.greatest(evenness, F.lit(0.0)), 2) + runs * runs + serial * serial
-        # The cube root of a chi-squared value with three degrees of freedom is nearly normal.
-        chance = _normal_tail((F.pow(joint / 3, 1 / 3) - (1 - 2 / 27)) / (2 / 27) ** 0.5)
-        # Fisher's method: the product of three p-values, as its negative logarithm, has a gamma distribution.
-        unlike_text = (even, changing, TEXT_SERIAL * F.sqrt(n) - serial)
-        product = reduce(Column.__add__, [-F.log(_normal_tail(z)) for z in unlike_text])
-        word = F.transform(F.array(product), lambda x: F.exp(-x) * (1 + x + x * x / 2))[0]
-        return F.struct(word.alias("word"), chance.alias("chance"))
+
+        def scores(chi: Column, seen: Column) -> Column:
+            """How far evenness, runs and serial correlation are from chance, and evenness from text."""
+            expected = 2 * seen["low"] * (n - seen["low"]) / n
+            spread = F.sqrt(F.greatest(expected * (expected - 1) / (n - 1), F.lit(1e-6)))
+            return F.struct(
+                ((chi - (k - 1)) / F.sqrt(2 * (k - 1) * (n - 1) / n)).alias("evenness"),
+                F.when(expected > 1, (seen["runs"] - 1 - expected) / spread).otherwise(9.0).alias("runs"),
+                (seen["xy"] / F.greatest(seen["xx"], F.lit(1e-6)) * F.sqrt(n)).alias("serial"),
+                ((text_chi - chi) / text_spread).alias("even"),
+            )
+
+        def chances(z: Column) -> Column:
+            joint = F.pow(F.greatest(z["evenness"], F.lit(0.0)), 2) + z["runs"] * z["runs"] + z["serial"] * z["serial"]
+            # The cube root of a chi-squared value with three degrees of freedom is nearly normal.
+            chance = _normal_tail((F.pow(joint / 3, 1 / 3) - (1 - 2 / 27)) / (2 / 27) ** 0.5)
+            # Fisher's method: the product of three p-values, as its negative logarithm, has a gamma distribution.
+            unlike_text = (z["even"], changing, TEXT_SERIAL * F.sqrt(n) - z["serial"])
+            product = reduce(Column.__add__, [-F.log(_normal_tail(part)) for part in unlike_text])
+            return F.struct(_let(product, lambda x: F.exp(-x) * (1 + x + x * x / 2)).alias("word"), chance.alias("chance"))
+
+        return _let(squares * k / n - n, lambda chi: _let(passed, lambda seen: _let(scores(chi, seen), chances)))
 
     found = battery(*ENCODINGS["base64"])
     for name in ("base32", "HEX", "hex"):
@@ -183,10 +213,17 @@ def find_secrets(docs: DataFrame, text: str = "text", keep_text: bool = True) ->
     found = docs.select(
         *kept, F.sort_array(F.concat(*[F.coalesce(k, none) for k in known])).alias("secrets"), tokens.alias("_tokens")
     )
-    # Known shapes need no test.
-    apart = F.filter(
-        "_tokens",
-        lambda t: ~F.exists("secrets", lambda s: (s["start"] < t["start"] + F.length(t["token"])) & (t["start"] < s["end"])),
+    # Known shapes need no test. Both arrays are in order, so a block of tokens meets only the secrets within its reach.
+    ends = lambda t: t["start"] + F.length(t["token"])
+    meets = lambda first, last: F.filter("secrets", lambda s: (s["start"] < ends(last)) & (first["start"] < s["end"]))
+    apart = F.flatten(
+        F.transform(
+            _blocks(F.coalesce("_tokens", F.array().cast("array<struct<start:int,token:string>>"))),
+            lambda block: _let(
+                meets(block[0], F.element_at(block, -1)),
+                lambda near: F.filter(block, lambda t: ~F.exists(near, lambda s: (s["start"] < ends(t)) & (t["start"] < s["end"]))),
+            ),
+        )
     )
     tested = F.transform(
         apart, lambda t: F.struct(t["start"].alias("start"), F.length(t["token"]).alias("n"), randomness(t["token"]).alias("r"))
@@ -213,21 +250,22 @@ def find_secrets(docs: DataFrame, text: str = "text", keep_text: bool = True) ->
 
 def redact(docs: DataFrame, text: str = "text", mark: str = "[secret]") -> DataFrame:
     """Replace each of the ``secrets`` in the text by a mark, overlapping ones by one; the column ``secrets`` goes."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
-    clean = F.aggregate(
-        "secrets",
-        start,
-        lambda s, x: F.struct(
-            F.greatest(s["at"], x["end"]).alias("at"),
-            F.when(
-                x["start"] >= s["at"],
-                F.concat(s["done"], F.substring(F.col(text), s["at"] + 1, x["start"] - s["at"]), F.lit(mark)),
-            )
-            .otherwise(s["done"])
-            .alias("done"),
-        ),
-        lambda s: F.concat(s["done"], F.substring(F.col(text), s["at"] + 1, F.length(text))),
-    )
+    ends = F.transform("secrets", lambda s: s["end"])
+    # What stays before each mark: from where the secrets before it end.
+    gaps = F.zip_with("secrets", _running(ends, lambda a, b: F.greatest(a, b)), lambda s, at: F.struct(at.alias("start"), s["start"].alias("end")))
+
+    def kept(block: Column) -> Column:
+        # Finding a place takes time in proportion to what lies before it, so each block is cut out first.
+        first = block[0]["start"]
+        part = F.substring(F.col(text), first + 1, F.element_at(block, -1)["end"] - first)
+        cut = lambda part: F.transform(
+            block, lambda g: F.concat(F.substring(part, g["start"] - first + 1, g["end"] - g["start"]), F.lit(mark))
+        )
+        return F.array_join(_let(part, cut), "")
+
+    blocks = _blocks(F.filter(gaps, lambda g: g["end"] >= g["start"]))
+    rest = F.substring(F.col(text), F.array_max(ends) + 1, F.length(text))
+    clean = F.concat(F.array_join(F.transform(blocks, kept), ""), rest)
     return docs.withColumn(text, F.when(F.size("secrets") > 0, clean).otherwise(F.col(text))).drop("secrets")
 
 

@@ -15,6 +15,9 @@ id; rows with the query's own id are left out.
 Repeated rows count once. An id with several different vectors stands for all of
 them: two ids score the largest product of any of their vectors, and each id
 takes one rank.
+
+Scores are exact where the largest components cannot lead beyond 64 bits; elsewhere
+they are compared as doubles and given as the nearest number that fits.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ from pyspark.sql import functions as F
 
 #: Rows of a shard and queries of a block, which bound what one task holds.
 SHARD_ROWS = 8192
-QUERY_ROWS = 1024
+QUERY_ROWS = 8192
 #: Terms looked up between two tests of whether a row still competes.
 PROBED = 8
 
@@ -36,7 +39,7 @@ def quantize(df: DataFrame, key: str, vector: str, scale: float = 64.0) -> DataF
     double = F.transform(vector, lambda x: x.cast("double"))
     finite = F.forall(double, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return df.where(F.col(vector).isNotNull() & finite).select(
-        F.col(key).cast("long").alias("id"), F.transform(double, lambda x: F.floor(x * scale).cast("int")).alias("v")
+        F.col(key).cast("long").alias("id"), F.transform(double, lambda x: F.floor(x * scale)).alias("v")
     )
 
 
@@ -52,9 +55,9 @@ def _matrix(table: pa.Table, width: int) -> np.ndarray:
 class Shard:
     """Rows of vectors, by dimension. Few components are zero, so a term's postings are a whole column."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, number: type = np.float64):
         self.ids = ids
-        self.columns = np.ascontiguousarray(vectors.T, np.float64)  # integers, exact up to 2**53
+        self.columns = np.ascontiguousarray(vectors.T, number)
         self.most = np.maximum(self.columns.max(1), 0)
         self.least = np.maximum(-self.columns.min(1), 0)
         self.vectors_per_id = int(np.unique(ids, return_counts=True)[1].max())
@@ -62,7 +65,7 @@ class Shard:
     def search(self, own: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The k best ids and their scores, best first."""
         ids_wanted, k = k, (k - 1) * self.vectors_per_id + 1  # so many rows hold k ids at least
-        query = query.astype(np.float64)
+        query = query.astype(self.columns.dtype)
         bounds = np.abs(query) * np.where(query < 0, self.least, self.most)
         terms = np.argsort(-bounds, kind="stable")
         left = np.append(np.cumsum(bounds[terms][::-1])[::-1], 0)  # what the terms from here on can add
@@ -86,7 +89,22 @@ class Shard:
             rows, scores = rows[able], scores[able]
         best = np.lexsort((self.ids[rows], -scores))[:k]
         best = best[np.sort(np.unique(self.ids[rows[best]], return_index=True)[1])][:ids_wanted]
-        return self.ids[rows[best]], scores[best].astype(np.int64)
+        return self.ids[rows[best]], _whole(scores[best])
+
+
+def _whole(scores: np.ndarray) -> np.ndarray:
+    """Scores as 64-bit integers."""
+    if scores.dtype == np.int64:
+        return scores
+    return np.where(np.abs(scores) < 2.0**63, scores, 0).astype(np.int64) + np.where(scores >= 2.0**63, 2**63 - 1, 0) + np.where(
+        scores <= -(2.0**63), -(2**63), 0
+    )
+
+
+def _number_type(asked: np.ndarray, held: np.ndarray) -> type:
+    """Doubles, which are fastest, while they hold every possible score exactly; else 64-bit integers if those do."""
+    largest = sum(int(a) * int(b) for a, b in zip(np.abs(asked).max(0), np.abs(held).max(0)))
+    return np.int64 if 2**53 <= largest < 2**63 else np.float64
 
 
 def top_k(queries: DataFrame, rows: DataFrame, k: int) -> DataFrame:
@@ -103,8 +121,9 @@ def top_k(queries: DataFrame, rows: DataFrame, k: int) -> DataFrame:
     def search(asked: pa.Table, held: pa.Table) -> pa.Table:
         found = []
         if asked.num_rows and held.num_rows:
-            shard = Shard(held.column("id").to_numpy(), _matrix(held, width))
-            for own, query in zip(asked.column("id").to_numpy(), _matrix(asked, width), strict=True):
+            queries, vectors = _matrix(asked, width), _matrix(held, width)
+            shard = Shard(held.column("id").to_numpy(), vectors, _number_type(queries, vectors))
+            for own, query in zip(asked.column("id").to_numpy(), queries, strict=True):
                 ids, scores = shard.search(own, query, k)
                 found.append(np.stack([np.full(len(ids), own), ids, scores]))
         table = np.concatenate(found, axis=1) if found else np.zeros((3, 0), np.int64)

@@ -32,6 +32,8 @@ WIDTHS = (1, 2, 3)
 FILTERS = 8
 #: Labelled documents learned from, at most about so many.
 LEARNED_TEXTS = 8_000
+#: Their characters together, about; a text with over a hundredth of these teaches nothing.
+LEARNED_CHARACTERS = 24_000_000
 #: Scores from here on count as toxic.
 THRESHOLD = 0.3
 #: A language needs so many toxic and so many other examples for a threshold of its own.
@@ -223,9 +225,16 @@ def _cut(answers: np.ndarray, toxic: np.ndarray) -> float:
 
 
 def learn(docs: DataFrame, labels: DataFrame, key: str = "doc_id", texts: int = LEARNED_TEXTS) -> Network:
-    """Train on about ``texts`` of the labelled documents, chosen by a hash of their key, or on all if fewer."""
+    """Train on about ``texts`` of the labelled documents, chosen by a hash of their key, or on all if fewer.
+
+    Where texts are long, fewer are chosen, so that the driver's memory suffices.
+    """
     labels = labels.where(F.col("toxic").isin(0, 1)).select(key, "toxic")
-    share = texts / max(labels.count(), 1)
+    length = F.length("text")
+    docs = docs.where(F.coalesce(length, F.lit(0)) <= LEARNED_CHARACTERS // 100)
+    # Labels are few columns of numbers, but not bounded: adaptive execution chooses the join.
+    n, characters = docs.join(labels.select(key), key).agg(F.count("*"), F.sum(length)).first()
+    share = min(texts / max(n, 1), LEARNED_CHARACTERS / max(characters or 0, 1))
     chosen = labels.where(F.pmod(F.xxhash64(key), F.lit(1 << 20)) < share * (1 << 20))
     # The chosen labels are bounded by ``texts``, so that they can go to every task.
     rows = docs.select(key, "text").join(F.broadcast(chosen), key).select(key, hashed_words(F.col("text")).alias("w"), "toxic")

@@ -16,8 +16,10 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 from html import unescape
 
@@ -25,6 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 FIELDS = ("record_type", "record_id", "refers_to", "target_uri", "date", "content_type", "block_digest", "source_digest", "block")
+#: Bytes of responses passed on together.
+BATCH_BYTES = 1 << 24
 
 _UNSEEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|title)\b[^<>]*>.*?(?:</\1\s*>|\Z)", re.I | re.S)
 _BREAK = re.compile(
@@ -49,6 +53,32 @@ def plain_text(html: str) -> str:
     return "\n".join(line for line in map(" ".join, map(str.split, text.split("\n"))) if line)
 
 
+def _unchunked(body: bytes) -> bytes:
+    """A body without the sizes between its chunks; what follows a damaged size is left out."""
+    parts, at = [], 0
+    while (end := body.find(b"\r\n", at)) >= 0 and (size := re.match(rb"\s*([0-9a-fA-F]{1,8})\s*(?:;|$)", body[at:end])):
+        length = int(size[1], 16)
+        if not length:
+            break
+        parts.append(body[end + 2 : end + 2 + length])
+        at = end + 4 + length
+    return b"".join(parts)
+
+
+def _transferred(lines: list[str], body: bytes) -> bytes:
+    """The body as it was before it was compressed and cut for transfer; one that does not fit its head stays as it is."""
+    named = dict(line.lower().split(": ", 1) for line in lines[1:] if ": " in line)
+    if "chunked" in named.get("transfer-encoding", ""):
+        body = _unchunked(body) or body
+    if named.get("content-encoding", "") in ("gzip", "x-gzip", "deflate"):
+        for wrapped in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS):  # with a header of either kind, or bare
+            try:
+                return zlib.decompressobj(wrapped).decompress(body)
+            except zlib.error:
+                continue
+    return body
+
+
 def _http(block: bytes) -> tuple[list[str], str | None]:
     """The lines of an HTTP message's head, and its body if that is text."""
     if not block.startswith(b"HTTP/"):
@@ -58,7 +88,7 @@ def _http(block: bytes) -> tuple[list[str], str | None]:
     kind = next((x for x in lines[1:] if x.lower().startswith("content-type:")), "content-type: text/html")
     if not re.search(r"text/|html", kind, re.I):
         return lines, None
-    charset = _CHARSET.search(kind)
+    charset, body = _CHARSET.search(kind), _transferred(lines, body)
     try:
         return lines, body.decode(charset[1] if charset else "utf-8", "replace")
     except LookupError:
@@ -121,30 +151,44 @@ def serialize(record: dict[str, str | None]) -> bytes:
 
 
 def parse(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Headers (names in lower case) and block of each record of an archive file, compressed or not."""
-    data, at = (gzip.decompress(archive) if archive[:2] == b"\x1f\x8b" else archive), 0
-    while (start := data.find(b"WARC/", at)) >= 0 and (end := data.find(b"\r\n\r\n", start)) >= 0:
-        lines = data[start:end].decode("utf-8", "replace").split("\r\n")[1:]
-        headers = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
-        at = end + 4 + int(headers.get("content-length", 0))
-        yield headers, data[end + 4 : at]
+    """Headers (names in lower case) and block of each record of an archive file, compressed or not, one at a time."""
+    stream = io.BytesIO(archive)
+    if archive[:2] == b"\x1f\x8b":
+        stream = gzip.GzipFile(fileobj=stream)
+    while line := stream.readline():
+        if not line.startswith(b"WARC/"):
+            continue
+        headers = {}
+        while (line := stream.readline()).strip():
+            name, _, value = line.decode("utf-8", "replace").partition(":")
+            headers[name.strip().lower()] = value.strip()
+        yield headers, stream.read(int(headers.get("content-length", 0)))
 
 
 def read_responses(spark: SparkSession, path: str) -> DataFrame:
-    """The response records of the archive files at ``path``; each file is read by one task."""
+    """The response records of the archive files at ``path``.
+
+    Each file, of 2 GB at most, is read by one task, which holds it as stored and
+    passes its records on in small batches.
+    """
+    names = ["record_id", "target_uri", "date", "digest", "block"]
+
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), [pa.string()] * 4 + [pa.binary()])], names)
 
     def run(batches):
         for batch in batches:
             for content in batch.column(0):
-                rows = [
-                    (h.get("warc-record-id"), h.get("warc-target-uri"), h.get("warc-date"), h.get("warc-block-digest"), block)
-                    for h, block in parse(content.as_py())
-                    if h.get("warc-type") == "response"
-                ]
+                rows, size = [], 0
+                for h, block in parse(content.as_py()):
+                    if h.get("warc-type") == "response":
+                        rows.append((*map(h.get, ("warc-record-id", "warc-target-uri", "warc-date", "warc-block-digest")), block))
+                        size += len(block)
+                    if size > BATCH_BYTES:
+                        yield batch_of(rows)
+                        rows, size = [], 0
                 if rows:
-                    kinds = [pa.string()] * 4 + [pa.binary()]
-                    columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)]
-                    yield pa.RecordBatch.from_arrays(columns, ["record_id", "target_uri", "date", "digest", "block"])
+                    yield batch_of(rows)
 
     files = spark.read.format("binaryFile").load(path).select("content")
     return files.mapInArrow(run, "record_id string, target_uri string, date string, digest string, block binary")
