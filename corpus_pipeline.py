@@ -9,18 +9,28 @@ so that a lost executor never repeats an earlier stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerbook.llm import language, packing, secrets, simhash, toxicity
 from tickerbook.llm.graph import stored
 
 
+def _apart(docs: DataFrame) -> DataFrame:
+    """``doc, text``: whole documents beside their texts, so that no column of theirs clashes with an operator's."""
+    return docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("doc"), "text")
+
+
+def _whole(docs: DataFrame, like: DataFrame, **changed: Column) -> DataFrame:
+    """The documents again, some of their columns changed."""
+    return docs.select(*[changed.get(c, F.col(f"doc.`{c}`")).alias(c) for c in like.columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the documents that the classifier, trained on the labels, does not call toxic."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where(~language.held_out())
-    scored = toxicity.score(docs.withColumn("_kept", F.col("text")), toxicity.learn(docs, labels))
-    return scored.where("predicted = 0").withColumnRenamed("_kept", "text").select(*docs.columns)
+    scored = toxicity.score(_apart(docs), toxicity.learn(docs.select("doc_id", "text"), labels))
+    return _whole(scored.where("predicted = 0"), docs)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -28,9 +38,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     Short texts score low in their own language too, so no score is too low to stay.
     """
-    found = language.identify(docs, language.learn(docs.where(~language.held_out())))
-    found = found.where("lang_pred != 'und'")
-    return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    found = language.identify(_apart(docs), language.learn(docs.where(~language.held_out())))
+    return _whole(found.where("lang_pred != 'und'"), docs, lang=F.col("lang_pred"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -38,17 +47,17 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
     Every row gets a key of its own, so exactly one stays where ids are null or repeated; null ids come last.
     """
-    key = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("row"))
-    rows = stored(docs.withColumn("_key", key), "rows")
-    groups = simhash.near_duplicates(rows, key="_key")
-    first = groups.where("_key = component_id").select("_key.row")
-    return rows.join(first, rows["_key.row"] == first["row"], "left_semi").select(*docs.columns)
+    key = F.struct(F.isnull("doc.doc_id").alias("unnamed"), F.col("doc.doc_id").alias("id"), F.monotonically_increasing_id().alias("row"))
+    rows = stored(_apart(docs).withColumn("key", key), "rows")
+    groups = simhash.near_duplicates(rows, key="key")
+    first = groups.where("key = component_id").select("key.row")
+    return _whole(rows.join(first, rows["key.row"] == first["row"], "left_semi"), docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace secrets in the texts by a mark."""
-    clean = secrets.redact(secrets.find_secrets(docs))
-    return clean.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    clean = secrets.redact(secrets.find_secrets(_apart(docs)))
+    return _whole(clean, docs, text=F.col("text"), n_chars=F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
