@@ -15,7 +15,6 @@ from tickerbook.functions.text import (
     first_year,
     snake_case,
     squeeze_ws,
-    strip_suffix,
     strip_ws,
     styled_ticker,
     ticker_key,
@@ -32,7 +31,6 @@ __all__ = [
     "parse_long_date",
     "snake_case",
     "squeeze_ws",
-    "strip_suffix",
     "strip_ws",
     "styled_ticker",
     "ticker_key",

@@ -79,15 +79,6 @@ def snake_case(c: Column | str) -> Column:
     return F.translate(F.lower(_col(c)), " -.", "__")
 
 
-def strip_suffix(c: Column | str, suffix: str) -> Column:
-    """Remove ``suffix`` from the end of the value when present."""
-    return F.regexp_replace(_col(c), F.lit(_regex_escape(suffix) + "$"), F.lit(""))
-
-
-def _regex_escape(text: str) -> str:
-    return "".join(ch if ch.isalnum() or ch == "_" else "\\" + ch for ch in text)
-
-
 def first_year(c: Column | str) -> Column:
     """The first run of exactly four digits as an int, else NULL (``2013 (1888)`` -> 2013)."""
     digits = F.regexp_extract(_col(c), r"(?<![0-9])([0-9]{4})(?![0-9])", 1)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tickerbook.functions.dates import parse_long_date, to_date
 from tickerbook.functions.text import blank_to_null, strip_ws
+from tickerbook.session import written
 
 # Look-back of the recent-anomaly view: five years of 364.25 days, floored.
 RECENT_DAYS = 1821
@@ -105,7 +106,7 @@ def flag_raw_changes(changes: DataFrame, anomalous: DataFrame) -> DataFrame:
 
 def audit_change_log(changes: DataFrame, as_of: str | dt.date = "2027-01-01") -> dict[str, DataFrame]:
     """The full change-log audit: validated events, totals, anomalies, flags, recent view."""
-    validated = validate_alternation(change_events(changes))
+    validated = written(validate_alternation(change_events(changes)), "validated")
     history = anomaly_history(validated)
     anomalous = anomalous_tickers(validated)
     return {

@@ -8,7 +8,6 @@ in local mode and no checkpoint folder was configured.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -57,12 +56,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def fresh_work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder path under the shared checkpoint folder."""
-    root = checkpoint_root(spark)
-    path = f"{root}/tickerbook/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """A new, unique folder path under the shared checkpoint folder; the first write makes the folder."""
+    return f"{checkpoint_root(spark)}/tickerbook/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def written(df: DataFrame, name: str) -> DataFrame:

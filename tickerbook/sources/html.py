@@ -9,6 +9,7 @@ and colspan) is flattened in the same pass and carried on every row as the
 
 from __future__ import annotations
 
+import re
 import sys
 from collections import defaultdict
 from collections.abc import Iterator
@@ -29,6 +30,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TABLE_IDS = ("constituents", "changes")
 
+# The largest spans that HTML knows.
+MOST_COLUMNS, MOST_ROWS = 1000, 65534
+
 ROWS_SCHEMA = "page_id bigint, table_id string, row_no int, kind string, cells array<string>, columns array<string>"
 
 _ARROW_SCHEMA = pa.schema(
@@ -49,21 +53,18 @@ class _Cell:
     def __init__(self, tag: str, attrs: dict):
         self.tag = tag
         self.parts: list[str] = []
-        self.rowspan = _span(attrs.get("rowspan"))
-        self.colspan = _span(attrs.get("colspan"))
+        self.rowspan = _span(attrs.get("rowspan"), MOST_ROWS)
+        self.colspan = _span(attrs.get("colspan"), MOST_COLUMNS)
 
     @property
     def text(self) -> str:
         return "".join(self.parts).strip(UNICODE_WHITESPACE)
 
 
-def _span(value: str | None) -> int:
-    digits = ""
-    for ch in (value or "").strip():
-        if not ch.isdigit():
-            break
-        digits += ch
-    return max(1, int(digits)) if digits else 1
+def _span(value: str | None, most: int) -> int:
+    """How many columns or rows a cell covers: the digits that its attribute starts with, at least 1 and at most ``most``."""
+    digits = re.match(r"[ \t\n\f\r]*([0-9]{1,9})", value or "")
+    return min(max(1, int(digits[1])), most) if digits else 1
 
 
 class _TableParser(HTMLParser):

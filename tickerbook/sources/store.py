@@ -6,8 +6,9 @@ so a table is never emptied before its successor stands, and a job that stops
 half-way can simply run again. Plans made from an older version stay valid,
 because its files are left in place.
 
-The price table is kept by year: a version holds only the years that changed,
-and each year is read from the newest version that has it.
+The price table is kept by year: a version holds only the years that changed, or
+rows added to them, and each year is read from the newest version that has it
+whole and what was added since.
 
 Parquet offers neither unique keys nor MERGE: key rules are enforced by the
 jobs with anti joins, which is safe with one writer at a time.
@@ -15,7 +16,9 @@ jobs with anti joins, which is safe with one writer at a time.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -110,33 +113,44 @@ class PriceStore:
         """Create an empty table when absent."""
         return self if self.exists() else self.replace_years(self.spark.createDataFrame([], PRICE_HISTORY))
 
+    def _folders(self, part: str) -> dict[int | None, list[tuple[int, str]]]:
+        """Per year the folders of complete versions, with their version, oldest first; None stands for rows without a date."""
+        complete, found = {version_number(v) for v in versions(self.spark, self.path)}, defaultdict(list)
+        for folder in listed(self.spark, f"{self.path}/version=*/{part}=*"):
+            version, year = folder.rsplit(f"/{part}=", 1)
+            if version_number(version) in complete:
+                found[int(year) if year.isdigit() else None].append((version_number(version), folder))
+        return {year: sorted(folders) for year, folders in found.items()}
+
     def year_folders(self) -> dict[int | None, str]:
-        """The folder that holds each written year; None stands for rows without a date."""
-        complete, newest = versions(self.spark, self.path), {}
-        for folder in sorted(listed(self.spark, f"{self.path}/version=*/year=*"), key=lambda f: version_number(f.rsplit("/", 1)[0])):
-            version, year = folder.rsplit("/year=", 1)
-            if version in complete:
-                newest[int(year) if year.isdigit() else None] = folder
-        return newest
+        """The folder that holds each written year; rows added since lie in folders of their own."""
+        return {year: folders[-1][1] for year, folders in self._folders("year").items()}
 
     def read(self, years: Iterable[int] | None = None) -> DataFrame:
         """The stored bars, or only those of some years, whose folders alone are then read."""
-        folders = self.year_folders()
-        wanted = None if years is None else set(years)
-        chosen = [folder for year, folder in folders.items() if wanted is None or year in wanted]
-        rows = self.spark.createDataFrame([], PRICE_HISTORY)
-        if chosen:
-            rows = self.spark.read.schema(PRICE_HISTORY).option("basePath", self.path).parquet(*chosen).select(*PRICE_COLUMNS)
+        whole, wanted = self._folders("year"), None if years is None else set(years)
+        chosen = {year: folders[-1] for year, folders in whole.items()}
+        added = [
+            folder
+            for year, folders in self._folders("added").items()
+            for version, folder in folders
+            if (wanted is None or year in wanted) and version > chosen.get(year, (0,))[0]
+        ]
+        current = [folder for year, (_, folder) in chosen.items() if wanted is None or year in wanted]
+        read = self.spark.read.schema(PRICE_HISTORY).option("basePath", self.path).parquet
+        parts = [read(*paths).select(*PRICE_COLUMNS) for paths in (current, added) if paths]
+        rows = reduce(DataFrame.union, parts) if parts else self.spark.createDataFrame([], PRICE_HISTORY)
         if self.landed is None:
             return rows
         # Years are few, and -1 stands for a row without a date.
         year = F.coalesce(F.year("date"), F.lit(-1))
-        rest = self.landed.where(~year.isin([-1 if y is None else y for y in folders]))
+        rest = self.landed.where(~year.isin([-1 if y is None else y for y in whole]))
         return rows.union((rest if wanted is None else rest.where(year.isin(list(wanted)))).select(*PRICE_COLUMNS))
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows; the caller has already removed keys that are stored."""
-        self.replace_years(self.read(years_of(rows)).unionByName(rows.select(*PRICE_COLUMNS)))
+        """Add rows, which alone are written; the caller has already removed keys that are stored."""
+        added = rows.select(*PRICE_COLUMNS, F.year("date").alias("added"))
+        write_table(added.repartition("added"), new_version(self.spark, self.path), "error", ("added",))
 
     def replace_years(self, content: DataFrame) -> "PriceStore":
         """Put ``content`` in place of all stored rows of the years that it has; other years stay as they are.
