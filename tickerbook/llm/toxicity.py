@@ -230,10 +230,10 @@ def learn(docs: DataFrame, labels: DataFrame, key: str = "doc_id", texts: int =
     Where texts are long, fewer are chosen, so that the driver's memory suffices.
     """
     labels = labels.where(F.col("toxic").isin(0, 1)).select(key, "toxic")
-    length = F.length("text")
-    docs = docs.where(F.coalesce(length, F.lit(0)) <= LEARNED_CHARACTERS // 100)
-    # Labels are few columns of numbers, but not bounded: adaptive execution chooses the join.
-    n, characters = docs.join(labels.select(key), key).agg(F.count("*"), F.sum(length)).first()
+    docs = docs.where(F.coalesce(F.length("text"), F.lit(0)) <= LEARNED_CHARACTERS // 100)
+    # Only keys and lengths meet the labels, which are not bounded.
+    lengths = docs.select(key, F.length("text").alias("_length"))
+    n, characters = lengths.join(labels.select(key), key).agg(F.count("*"), F.sum("_length")).first()
     share = min(texts / max(n, 1), LEARNED_CHARACTERS / max(characters or 0, 1))
     chosen = labels.where(F.pmod(F.xxhash64(key), F.lit(1 << 20)) < share * (1 << 20))
     # The chosen labels are bounded by ``texts``, so that they can go to every task.
