@@ -17,13 +17,14 @@ from tickerbook.llm.graph import stored
 
 
 def _apart(docs: DataFrame) -> DataFrame:
-    """``doc, text``: whole documents beside their texts, so that no column of theirs clashes with an operator's."""
-    return docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("doc"), "text")
+    """``doc, text``: the texts beside all other columns, packed so that none of them clashes with an operator's."""
+    return docs.select(F.struct(*[f"`{c}`" for c in docs.columns if c != "text"]).alias("doc"), "text")
 
 
 def _whole(docs: DataFrame, like: DataFrame, **changed: Column) -> DataFrame:
     """The documents again, some of their columns changed."""
-    return docs.select(*[changed.get(c, F.col(f"doc.`{c}`")).alias(c) for c in like.columns])
+    kept = {c: F.col(c if c == "text" else f"doc.`{c}`") for c in like.columns}
+    return docs.select(*[column.alias(c) for c, column in (kept | changed).items() if c in kept])
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -57,7 +58,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace secrets in the texts by a mark."""
     clean = secrets.redact(secrets.find_secrets(_apart(docs)))
-    return _whole(clean, docs, text=F.col("text"), n_chars=F.length("text").cast("long"))
+    return _whole(clean, docs, n_chars=F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
