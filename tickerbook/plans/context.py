@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerbook.functions.dates import to_date, window_bounds
 from tickerbook.operators import calendar as cal
-from tickerbook.operators import gaps, membership
+from tickerbook.operators import day_bitmaps, gaps, membership
 from tickerbook.sources.tables import Tables
 
 DEFAULT_AS_OF = "2027-01-01"
@@ -99,7 +99,8 @@ class IndexWindow:
         return gaps.gap_islands(self.missing)
 
     def ranges(self, min_days: int = 2) -> DataFrame:
-        return gaps.gap_ranges(self.islands, min_days)
+        """Ranges of consecutive missing days, found on bitmaps so that no ticker-day is shuffled."""
+        return day_bitmaps.word_ranges(day_bitmaps.missing_words(self.timeline, self.member_present), min_days)
 
     def missing_price_ranges(self) -> DataFrame:
         """Flagship report: per member, ranges of at least two missing sessions.

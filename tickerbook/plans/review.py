@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerbook.operators import adjustments, column_matching, log_repair, page_history, review
+from tickerbook.operators import adjustments, column_matching, drawdowns, log_repair, page_history, review, sketches
 from tickerbook.operators.cleaning import clean_prices
 from tickerbook.operators.vendor import latest_vendor_bars
 from tickerbook.plans.context import DEFAULT_AS_OF
 from tickerbook.plans.vendor import deliveries
-from tickerbook.session import written
+from tickerbook.session import fresh_work_dir, written
+from tickerbook.sources.bucketed import bucketed_by_ticker
 from tickerbook.sources.html import table_rows
 from tickerbook.sources.tables import Tables
 
@@ -69,3 +70,17 @@ def repair_change_log(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT
     """The fewest corrections after which the change log is possible and agrees with the member list."""
     t = Tables(spark, tables_dir)
     return log_repair.repair_change_log(t.index_changes, t.index_companies, t.page_snapshots, as_of)
+
+
+def volume_quantiles(spark: SparkSession, tables_dir: str, span: str = "year") -> DataFrame:
+    """Usual and extreme daily volumes per year, which show years loaded in another unit; answered from monthly sketches."""
+    prices = clean_prices(Tables(spark, tables_dir).price_history, "dash")
+    return sketches.span_quantiles(written(sketches.monthly_sketches(prices, "volume"), "volume-sketches"), span)
+
+
+def price_drawdowns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ticker, the deepest fall of its stored close below an earlier peak, to review losses and unadjusted splits."""
+    prices = clean_prices(Tables(spark, tables_dir).price_history, "dash").select("ticker", "date", "close")
+    folder = fresh_work_dir(spark, "prices-by-ticker")
+    table = "prices_by_ticker_" + folder.rsplit("-", 1)[1]
+    return drawdowns.deepest_falls(bucketed_by_ticker(prices, table, folder))
