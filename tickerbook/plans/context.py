@@ -100,7 +100,7 @@ class IndexWindow:
 
     def ranges(self, min_days: int = 2) -> DataFrame:
         """Ranges of consecutive missing days, found on bitmaps so that no ticker-day is shuffled."""
-        return day_bitmaps.word_ranges(day_bitmaps.missing_words(self.timeline, self.member_present), min_days)
+        return day_bitmaps.word_ranges(day_bitmaps.missing_words(self.timeline, self.present), min_days)
 
     def missing_price_ranges(self) -> DataFrame:
         """Flagship report: per member, ranges of at least two missing sessions.
