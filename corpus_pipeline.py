@@ -30,8 +30,10 @@ def _whole(docs: DataFrame, like: DataFrame, **changed: Column) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the documents that the classifier, trained on the labels, does not call toxic."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where(~language.held_out())
-    scored = toxicity.score(_apart(docs), toxicity.learn(docs.select("doc_id", "text"), labels))
-    return _whole(scored.where("predicted = 0"), docs)
+    # The scorer replaces the text, so a second one goes along.
+    twice = _apart(docs).withColumn("whole_text", F.col("text"))
+    scored = toxicity.score(twice, toxicity.learn(docs.select("doc_id", "text"), labels))
+    return _whole(scored.where("predicted = 0").withColumnRenamed("whole_text", "text"), docs)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
