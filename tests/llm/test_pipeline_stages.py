@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from tests.conftest import data_root
 
 
 def test_a_short_text_is_not_dropped_for_its_language(spark):
@@ -24,3 +27,25 @@ def test_one_of_each_group_of_copies_stays_whatever_the_ids(spark):
     assert sorted(map(tuple, kept), key=key) == [
         (None, words("a")), (None, words("b")), (7, words("c")), (7, words("d")), (8, words("e")),
     ]
+
+
+def test_filtering_stages_return_whole_documents_whatever_their_columns(spark):
+    folder = str(data_root() / "sf0.001")
+    extra = {c: F.col("doc_id") for c in ("score", "secrets", "predicted", "lang_pred", "doc", "whole_text")}
+    docs = spark.read.parquet(f"{folder}/documents.parquet").withColumns(extra)
+    given = {row.doc_id: row for row in docs.collect()}
+    # A key made up for the test.
+    key = "AKIA" + "Q7" * 10
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        if name == "secrets":
+            docs = docs.withColumn("text", F.concat(F.lit(f"{key} "), F.coalesce("text", F.lit(""))))
+        kept = stage(spark, docs, folder)
+        assert kept.columns == docs.columns
+        rows = kept.collect()
+        assert 0 < len(rows) <= len(given)
+        assert all(row[c] == row.doc_id for row in rows for c in extra)
+        if name == "secrets":
+            assert all(row.text.startswith("[secret] ") and row.n_chars == len(row.text) for row in rows)
+        else:
+            assert all(row.text == given[row.doc_id].text for row in rows)
+            docs = spark.createDataFrame(rows, kept.schema)
