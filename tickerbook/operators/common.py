@@ -54,6 +54,16 @@ def keep_latest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     return best.select(*keys, *[F.col(f"_best._v{i}").alias(n) for i, n in enumerate(names)]).select(*df.columns)
 
 
+def not_broadcast(df: DataFrame) -> DataFrame:
+    """``df`` for a join that is to shuffle both of its sides.
+
+    Spark takes the days exploded from ranges, and files of repeating values,
+    for far smaller than they are in memory. It would gather them all on its
+    driver to broadcast them.
+    """
+    return df.hint("merge")
+
+
 def expand_dates(lo: Column, hi: Column) -> Column:
     """All days of ``[lo, hi)``; an empty array when ``lo >= hi`` or a bound is NULL."""
     return F.when(lo < hi, F.sequence(lo, F.date_sub(hi, 1))).otherwise(F.array().cast("array<date>"))

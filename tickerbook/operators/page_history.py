@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickerbook.functions.dates import utc_date
 from tickerbook.functions.text import WHITESPACE_CLASS, snake_case, strip_ws, ticker_key
 from tickerbook.operators.cleaning import clean_changes
+from tickerbook.operators.common import not_broadcast
 from tickerbook.operators.graph import connected_components
 from tickerbook.operators.membership import expand_to_sessions
 from tickerbook.session import written
@@ -203,7 +204,7 @@ def sectors_by_session(history: DataFrame, timeline: DataFrame, calendar: DataFr
         F.struct((-F.unix_micros("valid_from")).alias("age"), "url", "gics_sector", "gics_sub_industry").alias("period"),
     )
     valid = expand_to_sessions(dated, calendar, ("period",)).groupBy("ticker", "date").agg(F.min("period").alias("period"))
-    return timeline.select("date", "ticker").join(valid, ["ticker", "date"], "left").select(
+    return timeline.select("date", "ticker").join(not_broadcast(valid), ["ticker", "date"], "left").select(
         "date", "ticker", "period.gics_sector", "period.gics_sub_industry"
     )
 
