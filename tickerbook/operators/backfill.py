@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerbook.functions.text import ticker_key
-from tickerbook.operators.common import expand_dates, global_rank, usable
+from tickerbook.operators.common import expand_dates, global_rank, not_broadcast, usable
 from tickerbook.session import written
 from tickerbook.sources.store import PriceStore, years_of
 
@@ -105,7 +105,7 @@ def plan_days(plan: DataFrame) -> DataFrame:
 def fetch_prices(plan: DataFrame, latest: DataFrame) -> DataFrame:
     """Serve a plan from the landed answers: the current bar of each requested key."""
     bars = latest.select("ticker", "date", "open", "high", "low", "close", "volume", "fetched_at")
-    return plan_days(plan).join(bars, ["ticker", "date"]).select(
+    return not_broadcast(plan_days(plan)).join(bars, ["ticker", "date"]).select(
         "rank", "ticker", "date", "open", "high", "low", "close", "volume", "fetched_at"
     )
 
@@ -208,7 +208,7 @@ def served_bars(ranges: DataFrame, latest: DataFrame) -> DataFrame:
             F.sequence(F.to_date("first_missing_date"), F.to_date("last_missing_date"))
         ).alias("date"),
     )
-    return bars_to_store(days.join(latest, ["ticker", "date"]))
+    return bars_to_store(not_broadcast(days).join(latest, ["ticker", "date"]))
 
 
 def merge_into_store(store: PriceStore, new_bars: DataFrame) -> None:

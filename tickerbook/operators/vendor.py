@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerbook.functions.text import ticker_key
-from tickerbook.operators.common import expand_dates, keep_latest, nan_to_null, usable
+from tickerbook.operators.common import expand_dates, keep_latest, nan_to_null, not_broadcast, usable
 
 LONG_COLUMNS = ["request_id", "ticker", "date", "open", "high", "low", "close", "volume", "fetched_at"]
 VALUE_COLUMNS = ["open", "high", "low", "close", "volume"]
@@ -147,7 +147,7 @@ def unfillable_ranges(requests: DataFrame, missing: DataFrame) -> DataFrame:
     days = repeated.select(
         "ticker", "start_date", "end_date", F.explode(expand_dates(F.col("start_date"), F.col("end_date"))).alias("date")
     )
-    hits = days.join(missing.select("ticker", "date"), ["ticker", "date"]).groupBy(
+    hits = not_broadcast(days).join(missing.select("ticker", "date"), ["ticker", "date"]).groupBy(
         "ticker", "start_date", "end_date"
     ).agg(F.count(F.lit(1)).alias("still_missing"))
     return repeated.join(hits, ["ticker", "start_date", "end_date"]).select(

@@ -20,6 +20,7 @@ from tickerbook.operators import migration
 from tickerbook.operators import request_packing as packing
 from tickerbook.operators import vendor
 from tickerbook.operators.cleaning import clean_prices
+from tickerbook.operators.common import not_broadcast
 from tickerbook.plans.context import DEFAULT_AS_OF, DEFAULT_MONTHS, IndexWindow
 from tickerbook.plans.vendor import deliveries
 from tickerbook.session import fresh_work_dir, written
@@ -140,8 +141,8 @@ def run_backfill_pass(
     stored = bars.select("ticker", "date", F.lit(1).alias("_w"))
     lacking = missing.select("ticker", "date", F.lit(1).alias("_m"))
     counts = (
-        days.join(stored, ["ticker", "date"], "left")
-        .join(lacking, ["ticker", "date"], "left")
+        days.join(not_broadcast(stored), ["ticker", "date"], "left")
+        .join(not_broadcast(lacking), ["ticker", "date"], "left")
         .groupBy("ticker", "first_missing_date", "last_missing_date")
         .agg(F.count("_w").alias("rows_written"), F.count_if(F.expr("_m = 1 AND _w IS NULL")).alias("still_missing"))
     )
@@ -158,7 +159,7 @@ def run_backfill_pass(
     if log_path:
         # The plan asks for exactly the ranges' days, so the staged bars are what it would be served.
         plan = bf.backfill_plan(bf.fetch_sub_batches(gaps.format_ranges(ranges)), w.calendar)
-        served_keys = bf.plan_days(plan).join(bars.select("ticker", "date"), ["ticker", "date"])
+        served_keys = not_broadcast(bf.plan_days(plan)).join(bars.select("ticker", "date"), ["ticker", "date"])
         log = bf.log_unavailable(plan, served_keys, run_date)
         bf.write_unavailable_log(log, log_path)
     n = bars.count()
@@ -236,7 +237,7 @@ def backfill_budget(
         served = written(bf.served_bars(ranges, latest).select("ticker", "date"), "served")
         if served.isEmpty():
             break
-        missing, empty_store = written(missing.join(served, ["ticker", "date"], "left_anti"), "missing"), False
+        missing, empty_store = written(missing.join(not_broadcast(served), ["ticker", "date"], "left_anti"), "missing"), False
     return spark.range(1).select(
         F.lit(dt.date.fromisoformat(run_date)).alias("run_date"),
         F.lit(passes).cast("int").alias("passes"),

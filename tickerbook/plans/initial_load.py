@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerbook.operators import backfill as bf
+from tickerbook.operators.common import not_broadcast
 from tickerbook.operators.vendor import latest_vendor_bars
 from tickerbook.plans.backfill import DEFAULT_LOAD_TS, DEFAULT_RUN_DATE, ranges_for_pass
 from tickerbook.plans.context import DEFAULT_AS_OF, DEFAULT_MONTHS, IndexWindow
@@ -58,7 +59,7 @@ def initial_load(
     )
     bf.write_unavailable_log(unserved, f"{store.path}_unavailable")
 
-    lacking = members.join(bars, ["ticker", "date"], "left_anti").groupBy("ticker").agg(F.count(F.lit(1)).alias("still_missing"))
+    lacking = members.join(not_broadcast(bars), ["ticker", "date"], "left_anti").groupBy("ticker").agg(F.count(F.lit(1)).alias("still_missing"))
     sessions = members.groupBy("ticker").agg(F.count(F.lit(1)).alias("member_sessions"))
     return (
         sessions.join(counts, "ticker", "left")
