@@ -87,3 +87,26 @@ def test_requests_of_the_stored_gaps(spark, monkeypatch, tickers_per_task):
     assert [r["request_no"] for r in sorted(requests)] == list(range(1, len(requests) + 1))
     assert 0 < len(requests) <= backfill.backfill_plan(spark, folder).count()
     assert all(r["tickers"] == sorted(set(r["tickers"])) and len(r["tickers"]) == r["n_tickers"] for r in requests)
+
+
+def join_one_by_one(packer, requests):
+    """What join_pairs returns, found by trying every pair."""
+    waiting, settled = sorted(requests, reverse=True), []
+    while waiting:
+        request = waiting.pop()
+        at = next((i for i in reversed(range(len(settled))) if packer.join((request, settled[i]))), None)
+        if at is None:
+            settled.append(request)
+        else:
+            waiting.append(packer.join((request, settled.pop(at))))
+    return settled
+
+
+def test_joining_tries_few_pairs_and_misses_none(monkeypatch):
+    lacking, ranges = made_up(random.Random(1), 300, 400, 4)
+    packer = Packer(lacking, most=20)
+    single = packer.share_days([(first, last, packer.place[name]) for first, last, name in ranges])
+    expected, tried, join = join_one_by_one(packer, single), [], Packer.join
+    monkeypatch.setattr(Packer, "join", lambda self, requests: tried.append(1) or join(self, requests))
+    assert packer.join_pairs(single) == expected
+    assert len(tried) < 3 * len(single)

@@ -18,6 +18,7 @@ from functools import cache
 from itertools import combinations
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ TICKERS_PER_TASK, TASKS_JOINED = 4000, 8
 #: With so few ranges, every way to share them out is tried.
 EXHAUSTIVE = 8
 
-PACKED = "first int, last int, tickers array<string>, asked long, missing long, task long, room boolean, lacking array<array<int>>"
+PACKED = "first int, last int, tickers array<string>, asked long, missing long, task long, room boolean, lacking array<binary>"
 
 
 class Request(NamedTuple):
@@ -44,6 +45,61 @@ class Request(NamedTuple):
     tickers: int
 
 
+class Settled:
+    """Requests that cannot be joined with each other, in the order in which they came.
+
+    ``before[i, d]`` counts the missing ticker-sessions of request i before
+    session d, so those in any span are a difference of two numbers, and all
+    requests are compared with a new one at once.
+    """
+
+    def __init__(self, packer: Packer):
+        self.packer, self.requests, self.of_ticker = packer, [], defaultdict(set)
+        self.spans = np.zeros((64, 3), np.int64)  # first session, last session, number of tickers
+        self.before = np.zeros((64, packer.bits.shape[1] * 8 + 1), np.int32)
+
+    def add(self, request: Request, members: list[int], before: np.ndarray) -> None:
+        if len(self.requests) == len(self.spans):
+            self._make_room()
+        at = len(self.requests)
+        self.requests.append(request)
+        self.spans[at], self.before[at] = (request.first, request.last, len(members)), before
+        for ticker in members:
+            self.of_ticker[ticker].add(at)
+
+    def remove(self, at: int) -> None:
+        for ticker in self.packer.members(self.requests[at]):
+            self.of_ticker[ticker].remove(at)
+        self.requests[at] = None
+        self.spans[at, 2] = 2 * self.packer.most + 1  # too many tickers for any other request
+
+    def _make_room(self) -> None:
+        """Close the gaps that removed requests left, and double the room if they were few."""
+        kept = [i for i, request in enumerate(self.requests) if request]
+        moved = {old: new for new, old in enumerate(kept)}
+        size = len(self.spans) * (2 if 2 * len(kept) > len(self.spans) else 1)
+        for name in ("spans", "before"):
+            old = getattr(self, name)
+            new = np.zeros((size, old.shape[1]), old.dtype)
+            new[: len(kept)] = old[kept]
+            setattr(self, name, new)
+        self.requests = [self.requests[i] for i in kept]
+        self.of_ticker = defaultdict(set, {t: {moved[i] for i in found} for t, found in self.of_ticker.items()})
+
+    def partners(self, request: Request, members: list[int], before: np.ndarray) -> list[int]:
+        """Those that the request may be joined with, the last first.
+
+        Missing sessions of shared tickers count twice here, so none is left out.
+        """
+        n = len(self.requests)
+        shared = np.bincount([i for ticker in members for i in self.of_ticker[ticker]], minlength=n)
+        tickers = self.spans[:n, 2] + len(members) - shared
+        at = np.flatnonzero(tickers <= self.packer.most)
+        first, end = np.minimum(self.spans[at, 0], request.first), np.maximum(self.spans[at, 1], request.last) + 1
+        missing = self.before[at, end] - self.before[at, first] + before[end] - before[first]
+        return at[100 * missing >= self.packer.percent * (end - first) * tickers[at]][::-1].tolist()
+
+
 class Packer:
     """Packs requests for some tickers, given the missing sessions of each as a number with their bits set."""
 
@@ -51,6 +107,8 @@ class Packer:
         self.names, self.most, self.percent = sorted(lacking), most, percent
         self.place = {name: i for i, name in enumerate(self.names)}
         self.lacking = [lacking[name] for name in self.names]
+        width = max((bits.bit_length() for bits in self.lacking), default=0) // 8 + 1
+        self.bits = np.frombuffer(b"".join(bits.to_bytes(width, "little") for bits in self.lacking), np.uint8).reshape(-1, width)
 
     def members(self, request: Request) -> list[int]:
         bits, found = request.tickers, []
@@ -65,6 +123,11 @@ class Packer:
         missing = sum((self.lacking[at] & days).bit_count() for at in self.members(request))
         return request.tickers.bit_count() * days.bit_count(), missing
 
+    def missing_before(self, request: Request) -> np.ndarray:
+        """For each session, how many ticker-sessions of the request's tickers are missing before it."""
+        by_day = np.unpackbits(self.bits[self.members(request)], axis=1, bitorder="little").sum(axis=0, dtype=np.int32)
+        return np.concatenate(([0], by_day.cumsum(dtype=np.int32)))
+
     def join(self, requests: Iterable[Request]) -> Request | None:
         """One request in place of several, if it keeps within the limits."""
         first, last, tickers = zip(*requests)
@@ -79,17 +142,18 @@ class Packer:
 
     def join_pairs(self, requests: Iterable[Request]) -> list[Request]:
         """Join pairs until no two of the requests can be joined."""
-        waiting, settled = sorted(requests, reverse=True), []
+        waiting, settled = sorted(requests, reverse=True), Settled(self)
         while waiting:
             request = waiting.pop()
-            for i in range(len(settled) - 1, -1, -1):
-                if joined := self.join((request, settled[i])):
-                    del settled[i]
+            members, before = self.members(request), self.missing_before(request)
+            for at in settled.partners(request, members, before):
+                if joined := self.join((request, settled.requests[at])):
+                    settled.remove(at)
                     waiting.append(joined)
                     break
             else:
-                settled.append(request)
-        return settled
+                settled.add(request, members, before)
+        return [request for request in settled.requests if request]
 
     def share_days(self, ranges: Iterable[tuple[int, int, int]]) -> list[Request]:
         """One request for all tickers with the same days, or several if they are too many."""
@@ -143,20 +207,16 @@ def _bits(sessions: Iterable[int]) -> int:
     return int.from_bytes(bits, "little")
 
 
-def _sessions(bits: int) -> list[int]:
-    return [8 * i + j for i, byte in enumerate(bits.to_bytes(bits.bit_length() // 8 + 1, "little")) for j in range(8) if byte >> j & 1]
-
-
 def _table(packer: Packer, requests: list[Request], task: int) -> pa.Table:
     """The requests as rows; those with room for another ticker carry what the next level needs."""
     rows = []
     for request in requests:
         at, room = packer.members(request), request.tickers.bit_count() < packer.most
         asked, missing = packer.counts(request)
-        lacking = [_sessions(packer.lacking[i]) for i in at] if room else None
+        lacking = [packer.bits[i].tobytes() for i in at] if room else None
         values = (request.first, request.last, [packer.names[i] for i in at], asked, missing, task, room, lacking)
         rows.append(dict(zip(("first", "last", "tickers", "asked", "missing", "task", "room", "lacking"), values)))
-    kinds = [pa.int32(), pa.int32(), pa.list_(pa.string()), pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.list_(pa.list_(pa.int32()))]
+    kinds = [pa.int32(), pa.int32(), pa.list_(pa.string()), pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.list_(pa.binary())]
     return pa.Table.from_pylist(rows, pa.schema(list(zip(("first", "last", "tickers", "asked", "missing", "task", "room", "lacking"), kinds))))
 
 
@@ -174,7 +234,7 @@ def _pack_ranges(table: pa.Table) -> pa.Table:
 
 def _pack_again(table: pa.Table) -> pa.Table:
     rows = table.to_pylist()
-    packer = Packer({name: _bits(days) for row in rows for name, days in zip(row["tickers"], row["lacking"])})
+    packer = Packer({name: int.from_bytes(bits, "little") for row in rows for name, bits in zip(row["tickers"], row["lacking"])})
     requests = [Request(r["first"], r["last"], sum(1 << packer.place[name] for name in r["tickers"])) for r in rows]
     return _table(packer, packer.join_pairs(requests), rows[0]["group"])
 
@@ -194,14 +254,15 @@ def pack_requests(ranges: DataFrame, missing: DataFrame, calendar: DataFrame) ->
     single = missing.groupBy("ticker").agg(F.collect_list(F.col("session_no").cast("int")).alias("sessions"))
     tickers = written(of_ticker.join(single, "ticker", "left"), "ranges")
 
-    tasks = -(-tickers.count() // TICKERS_PER_TASK)
-    dealt = tickers.withColumn("task", F.pmod(F.xxhash64("ticker"), F.lit(max(1, tasks))))
-    packed = written(dealt.groupBy("task").applyInArrow(_pack_ranges, PACKED), "requests")
+    tasks = max(1, -(-tickers.count() // TICKERS_PER_TASK))
+    dealt = tickers.withColumn("task", F.pmod(F.xxhash64("ticker"), F.lit(tasks)))
+    # Groups are small but take long, so they are spread over more partitions than there are groups.
+    packed = written(dealt.repartition(4 * tasks, "task").groupBy("task").applyInArrow(_pack_ranges, PACKED), "requests")
     settled = packed.where("NOT room")
     while tasks > 1:
         tasks = -(-tasks // TASKS_JOINED)
         grouped = packed.where("room").withColumn("group", F.pmod("task", F.lit(tasks)))
-        packed = written(grouped.groupBy("group").applyInArrow(_pack_again, PACKED), "requests")
+        packed = written(grouped.repartition(4 * tasks, "group").groupBy("group").applyInArrow(_pack_again, PACKED), "requests")
         settled = settled.union(packed.where("NOT room"))
     requests = settled.union(packed.where("room"))
 
